@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +36,7 @@ class Lookup:
     output: str
     default: int | None = -1
     strategy: str = "auto"
-    dim_filter: Column | None = None
+    dim_filter: Callable[[], Column] | None = None
 
 
 def _hash128(cols: Sequence[Column]) -> tuple[Column, Column]:
@@ -61,7 +61,7 @@ def lookup(events: DataFrame, dim: DataFrame, spec: Lookup, check: bool = True)
     """Add ``spec.output`` to every event; see :class:`Lookup` for the semantics."""
     dim_cols = list(spec.mapping.keys())
     ev_cols = [spec.mapping[c] for c in dim_cols]
-    side = dim if spec.dim_filter is None else dim.where(spec.dim_filter)
+    side = dim if spec.dim_filter is None else dim.where(spec.dim_filter())
     if spec.default is not None:
         side = side.where(F.col(spec.key) != F.lit(-1))
 

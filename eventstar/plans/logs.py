@@ -193,7 +193,7 @@ AS_WRITTEN_LOOKUPS = (
             {CLIENT: CLIENT, OPT82: OPT82},
             "dhcp_id",
             default=None,
-            dim_filter=F.col(MAC).isNotNull(),
+            dim_filter=lambda: F.col(MAC).isNotNull(),
         ),
     ),
     ("dim_kafka", Lookup("kafka_id", {"partition": "partition", "topic": "topic"}, "kafka_id", default=None)),
