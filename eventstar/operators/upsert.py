@@ -1,0 +1,54 @@
+"""Upsert a batch of keyed rows into a Parquet folder, touching only the affected buckets.
+
+The folder is partitioned by a hash bucket of the key. A batch rewrites only the buckets its
+keys fall in (dynamic partition overwrite): rows of those buckets whose key is not in the
+batch are kept, and the batch's rows replace the rest. Re-applying the same batch gives the
+same folder, which makes micro-batch sinks safe to replay after a restart.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from eventstar.sources.files import path_exists
+
+BUCKET = "_bucket"
+
+
+def _same_key(keys: Sequence[str], left: str, right: str):
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
+    return cond
+
+
+def upsert(batch: DataFrame, path: str, keys: Sequence[str], buckets: int = 16) -> None:
+    """Merge ``batch`` (one row per key) into the folder at ``path``."""
+    spark = batch.sparkSession
+    keyed = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+    if path_exists(spark, path):
+        touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        old = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+        kept = old.alias("o").join(
+            keyed.select(*keys).alias("n"), _same_key(keys, "o", "n"), "left_anti"
+        )
+        # Reading and rewriting the same folder: cut the lineage first.
+        merged = kept.unionByName(keyed.select(*old.columns)).checkpoint()
+    else:
+        merged = keyed
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def read_upserted(spark, path: str) -> DataFrame:
+    """The folder's rows without the bucket column."""
+    return spark.read.parquet(path).drop(BUCKET)

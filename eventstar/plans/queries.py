@@ -490,3 +490,105 @@ def offset_gap_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_export_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrived export files checked against the exporter's manifest."""
     return reports.validate_export_manifest(export_cells(spark, data_dir), table(spark, data_dir, "export_files"))
+
+
+# -- messages and orders ----------------------------------------------------------------
+def classify_message_types_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean-filtered events with their message type and that type's fields."""
+    from eventstar.plans.messages import classify_message_types
+
+    return classify_message_types(flat_events(spark, data_dir))
+
+
+def orders_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order fact keyed by status and priority dimensions, written to the shared warehouse."""
+    from eventstar.plans.orders import orders_star
+
+    return orders_star(table(spark, data_dir, "orders"), session_warehouse(spark), mode="overwrite")
+
+
+# -- incremental and merged loads -------------------------------------------------------
+def _fresh_star(spark, name):
+    from eventstar.plans.incremental import IncrementalStar
+
+    root = scratch_path(spark, name)
+    tag = root.rsplit("-", 1)[-1]
+    return IncrementalStar(spark, root, raw_db=f"raw_{tag}", dw_db=f"dw_{tag}")
+
+
+def incremental_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files before 2026-03-14 loaded first, the rest added as a second batch."""
+    manifest = table(spark, data_dir, "export_files")
+    cells = export_cells(spark, data_dir)
+    early = manifest.where(F.col("window_start") < F.lit("2026-03-14 00:00:00").cast("timestamp")).select("export_file")
+    first = cells.join(early, "export_file", "left_semi")
+    second = cells.join(early, "export_file", "left_anti")
+    star = _fresh_star(spark, "incremental")
+    star.load_batch(logs.clean_events(logs.extract_events(first)), "batch-1")
+    star.load_batch(logs.clean_events(logs.extract_events(second)), "batch-2")
+    star.load_batch(logs.clean_events(logs.extract_events(second)), "batch-2")
+    return star.fact()
+
+
+def feed_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events of the live feed table, read as a batch."""
+    from eventstar.sources.kafka import flat_feed_events
+
+    return logs.clean_events(flat_feed_events(table(spark, data_dir, "kafka_feed")))
+
+
+def merge_feed_into_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging with one row per Kafka record over the export and the live feed."""
+    from eventstar.plans.incremental import merge_feed_into_staging
+
+    export_clean = logs.clean_events(flat_events(spark, data_dir, keep=("export_file",)))
+    merged = merge_feed_into_staging(export_clean, feed_clean_events(spark, data_dir), table(spark, data_dir, "export_files"))
+    wh = Warehouse(spark, session_warehouse(spark).root, raw_db="raw", dw_db="dw")
+    wh.create_namespaces()
+    return wh.save(merged, wh.raw("raw_data_merged"), mode="overwrite")
+
+
+# -- streaming --------------------------------------------------------------------------
+def _feed_stream(spark, data_dir):
+    from eventstar.streaming.feed import read_feed_stream
+
+    return read_feed_stream(spark, data_dir, glob="kafka_feed.parquet")
+
+
+def streaming_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live feed streamed into staging (with dimensions and fact kept current)."""
+    from eventstar.streaming.feed import start_ingest
+
+    star = _fresh_star(spark, "stream-ingest")
+    start_ingest(_feed_stream(spark, data_dir), star, scratch_path(spark, "ckpt")).awaitTermination()
+    return star.staging().drop("load_batch")
+
+
+def streaming_current_leases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current holder of each leased address, maintained from the live feed."""
+    from eventstar.operators.upsert import read_upserted
+    from eventstar.streaming.feed import start_current_leases
+
+    path = scratch_path(spark, "current-leases")
+    start_current_leases(_feed_stream(spark, data_dir), path, scratch_path(spark, "ckpt")).awaitTermination()
+    return read_upserted(spark, path).select("ip", "mac", "client_name", "opt82", "leased_at")
+
+
+def streaming_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live records dropped by cleaning, with the reason."""
+    from eventstar.operators.upsert import read_upserted
+    from eventstar.streaming.feed import start_quarantine
+
+    path = scratch_path(spark, "quarantine")
+    start_quarantine(_feed_stream(spark, data_dir), path, scratch_path(spark, "ckpt")).awaitTermination()
+    return read_upserted(spark, path).select("topic", F.col("partition").cast("bigint"), "offset", "reason")
+
+
+def streaming_windowed_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct live records per host in ten-minute broker-time windows."""
+    from eventstar.operators.upsert import read_upserted
+    from eventstar.streaming.feed import start_windowed_counts
+
+    path = scratch_path(spark, "windowed")
+    start_windowed_counts(_feed_stream(spark, data_dir), path, scratch_path(spark, "ckpt")).awaitTermination()
+    return read_upserted(spark, path).select("window_start", "host", "events")

@@ -23,18 +23,20 @@ def read_export_csv(
     columns: Sequence[str] = EXPORT_COLUMNS,
     file_column: str | None = "export_file",
     glob: str = "*.csv",
+    files: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read every CSV file under ``path`` (a folder or object-store prefix, searched recursively).
 
     Each file has a header naming ``columns``; every cell is read as a string exactly as
     written: line breaks, commas, quotes, backslashes and surrounding spaces are kept and a
     quoted empty cell is ''. ``file_column`` receives the file's path relative to ``path``.
+    ``files`` restricts the read to those paths relative to ``path``.
 
     A multi-line CSV file cannot be split, so one file is read by one task: parallelism comes
     from having many files.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    df = (
+    reader = (
         spark.read.schema(schema)
         .option("header", True)
         .option("multiLine", True)
@@ -45,10 +47,11 @@ def read_export_csv(
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", glob)
-        .csv(path)
     )
+    if files is None:
+        df = reader.option("recursiveFileLookup", True).option("pathGlobFilter", glob).csv(path)
+    else:
+        df = reader.csv([f"{path.rstrip('/')}/{f}" for f in files])
     if not file_column:
         return df
     root = qualify(path) + "/"
