@@ -13,7 +13,10 @@ from eventstar.functions.text import first_group, is_present, lacks
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Remove the listed columns by exact, case-sensitive name; absent names are ignored."""
     drop = set(names)
-    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in drop])
+    keep = [i for i, c in enumerate(df.columns) if c not in drop]
+    # Select by position, so names that differ only in case stay distinct.
+    positional = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+    return positional.select(*[f"_c{i}" for i in keep]).toDF(*[df.columns[i] for i in keep])
 
 
 def regex_extract_fields(df: DataFrame, column: str, patterns: Mapping[str, str]) -> DataFrame:
