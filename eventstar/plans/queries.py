@@ -52,7 +52,23 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def export_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "log_export")
+    """Export rows; a small table that arrives as fewer splits than cores is spread first.
+
+    Parsing JSON is CPU-bound, so a single-split input would run on one core. Large inputs
+    already have many splits and are left as they are.
+    """
+    cells = table(spark, data_dir, "log_export")
+    cores = spark.sparkContext.defaultParallelism
+    if cells.rdd.getNumPartitions() < cores:
+        cells = cells.repartition(cores)
+    return cells
+
+
+def staged_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events written once to the shared checkpoint folder, for jobs that scan them often."""
+    path = scratch_path(spark, "clean")
+    clean(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def flat_events(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -142,7 +158,7 @@ def find_null_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_json_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf fields of each export cell's schema, inferred from its first JSON object."""
-    cells = export_cells(spark, data_dir)
+    cells = table(spark, data_dir, "log_export")
     schemas = {c: infer_json_schema(cells, c, "first") for c in ("metadata", "payload")}
     return spark.createDataFrame(schema_rows(schemas), "column_name string, field_path string, data_type string")
 
@@ -246,7 +262,7 @@ def hash_surrogate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- lookups and fact -------------------------------------------------------------------
 def _lookup_job(spark, data_dir, names, carried):
-    events = clean(spark, data_dir)
+    events = staged_clean(spark, data_dir)
     dims = {}
     out = events
     for dim_name, spec in logs.FACT_LOOKUPS:
@@ -294,7 +310,7 @@ def fact_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_logs_as_written_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact built with the original job's literal dimensions and joins."""
-    events = clean(spark, data_dir)
+    events = staged_clean(spark, data_dir)
     dims = logs.build_dimensions(events, logs.AS_WRITTEN_DIMENSIONS)
     return logs.build_fact(events, dims, logs.AS_WRITTEN_LOOKUPS)
 
@@ -592,3 +608,8 @@ def streaming_windowed_counts_job(spark: SparkSession, data_dir: str) -> DataFra
     path = scratch_path(spark, "windowed")
     start_windowed_counts(_feed_stream(spark, data_dir), path, scratch_path(spark, "ckpt")).awaitTermination()
     return read_upserted(spark, path).select("window_start", "host", "events")
+
+
+def parse_json_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows with both JSON cells parsed into structs by the stated schemas."""
+    return parse_json_columns(export_cells(spark, data_dir), EXPORT_CELL_SCHEMAS, keep=("export_file",))

@@ -48,7 +48,8 @@ def start_ingest(
     """Keep staging, dimensions and fact of ``star`` current with the feed.
 
     Each micro-batch is one load batch named after its batch id: records already staged by
-    another batch are skipped, and a replayed batch overwrites its own partitions.
+    another batch are skipped, and a replayed batch overwrites its own partitions. No
+    watermark is needed, so records that arrive late are still staged.
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +61,7 @@ def start_ingest(
             clean = clean.join(earlier, RECORD_ID, "left_anti")
         star.load_batch(clean, name)
 
-    return _run(distinct_records(records).writeStream.foreachBatch(ingest), checkpoint, available_now)
+    return _run(records.writeStream.foreachBatch(ingest), checkpoint, available_now)
 
 
 def start_current_leases(records: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -115,7 +116,7 @@ def start_quarantine(records: DataFrame, path: str, checkpoint: str, available_n
         )
         upsert(rejected, path, RECORD_ID)
 
-    return _run(distinct_records(records).writeStream.foreachBatch(apply), checkpoint, available_now)
+    return _run(records.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
 def start_windowed_counts(

@@ -17,12 +17,14 @@ from tests.conftest import data_dir
 
 @pytest.fixture(scope="module")
 def feed_parts(spark):
-    """The sf0.01 feed split into four files, and a folder that receives them in two steps."""
+    """The sf0.01 feed split into four files by broker time, oldest first."""
     work = tempfile.mkdtemp(prefix="run-")
     records = spark.read.parquet(os.path.join(data_dir("sf0.01"), "kafka_feed.parquet"))
     split = os.path.join(work, "split")
-    records.repartition(4, "offset").write.parquet(split)
+    records.repartitionByRange(4, "timestamp").write.parquet(split)
     files = sorted(f for f in os.listdir(split) if f.endswith(".parquet"))
+    for i, f in enumerate(files):
+        os.utime(os.path.join(split, f), (1_000_000 + i, 1_000_000 + i))
     return records, split, files
 
 
