@@ -124,7 +124,7 @@ DIM_DHCP = Dimension(
 
 LOG_DIMENSIONS = (DIM_HOST, DIM_IP, DIM_DHCP, DIM_KAFKA, DIM_RAW_MSG)
 
-# The reference job's dimensions as written: hosts keep NULL and '' members.
+# Literal-join variant, kept for comparison: hosts keep NULL and '' members.
 DIM_HOST_AS_WRITTEN = Dimension(
     name="dim_host",
     key="host_id",
@@ -180,7 +180,7 @@ FACT_LOOKUPS = (
     ),
 )
 
-# The reference job's joins as written: default rows match, unmatched keys stay NULL, and
+# Literal-join variant, kept for comparison: default rows match, unmatched keys stay NULL, and
 # the DHCP join ignores the MAC.
 AS_WRITTEN_LOOKUPS = (
     ("dim_host", Lookup("host_id", {"host": "host"}, "host_id", default=None)),

@@ -309,7 +309,7 @@ def fact_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_logs_as_written_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact built with the original job's literal dimensions and joins."""
+    """The fact built with literal joins: default rows join, unmatched keys are NULL, DHCP ignores the MAC."""
     events = staged_clean(spark, data_dir)
     dims = logs.build_dimensions(events, logs.AS_WRITTEN_DIMENSIONS)
     return logs.build_fact(events, dims, logs.AS_WRITTEN_LOOKUPS)
