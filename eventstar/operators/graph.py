@@ -28,11 +28,23 @@ def _stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """``(node, component)`` for every node on an edge; component is the least node id."""
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether every larger node has one edge, to a node that has no edge to a smaller one."""
+    centres = edges.groupBy("a").agg(F.count(F.lit(1)).alias("n"))
+    bad = centres.where("n > 1").select("a").unionByName(
+        edges.select("a").join(edges.select(F.col("b").alias("a")), "a", "left_semi")
+    )
+    return bad.isEmpty()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)`` for every node on an edge; component is the least node id.
+
+    Rounds go on until every component is a star around its least node, however many that
+    takes; the method is proven to get there. Edges with a null end are ignored.
+    """
     current = _stage(_normalise(edges, src, dst))
-    fingerprint = None
-    for _ in range(max_rounds):
+    while not _is_star_forest(current):
         both = current.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             current.select(F.col("b").alias("u"), F.col("a").alias("v"))
         )
@@ -51,21 +63,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             .select(F.col("b").alias("x"), F.col("m").alias("y"))
             .unionByName(least_below.select(F.col("a").alias("x"), F.col("m").alias("y")))
         )
-        nxt = _stage(_normalise(small, "x", "y"))
-        new_fp = nxt.agg(
-            F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("a", "b")).alias("h")
-        ).first()
-        new_fp = (new_fp["n"], new_fp["h"])
-        current = nxt
-        if new_fp == fingerprint:
-            break
-        fingerprint = new_fp
-    labels = current.groupBy("a").agg(F.min("b").alias("component"))
-    nodes = (
-        edges.select(F.col(src).alias("node"))
-        .unionByName(edges.select(F.col(dst).alias("node")))
-        .distinct()
-    )
-    return nodes.join(labels, nodes["node"] == labels["a"], "left").select(
-        "node", F.coalesce("component", "node").alias("component")
-    )
+        current = _stage(_normalise(small, "x", "y"))
+    centres = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    linked = current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)
+    loops = edges.where(F.col(src) == F.col(dst)).select(F.col(src).alias("node"), F.col(src).alias("component"))
+    return linked.unionByName(loops).groupBy("node").agg(F.min("component").alias("component"))
