@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Rounds go on until every component is a star around its least node, however many that
     takes; the method is proven to get there. Edges with a null end are ignored.
     """
-    current = _stage(_normalise(edges, src, dst))
+    edges = _stage(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")))  # read twice
+    current = _stage(_normalise(edges, "src", "dst"))
     while not _is_star_forest(current):
         both = current.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
             current.select(F.col("b").alias("u"), F.col("a").alias("v"))
@@ -66,5 +67,5 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         current = _stage(_normalise(small, "x", "y"))
     centres = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     linked = current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)
-    loops = edges.where(F.col(src) == F.col(dst)).select(F.col(src).alias("node"), F.col(src).alias("component"))
+    loops = edges.where("src = dst").select(F.col("src").alias("node"), F.col("src").alias("component"))
     return linked.unionByName(loops).groupBy("node").agg(F.min("component").alias("component"))
