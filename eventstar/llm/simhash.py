@@ -18,14 +18,13 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventstar.llm.shingles import shingle_hashes
 from eventstar.operators.graph import connected_components
 from eventstar.session import scratch_path
 
-HASH_SEED = 42
 _CHUNK = 1 << 15
 
 
@@ -37,17 +36,12 @@ def simhash(text: str | None, shingle_words: int) -> int:
     words = (text or "").encode().lower().split()  # bytes: ASCII letters and white space only
     if not words:
         return 0
-    joined = b" ".join(words)
-    ends = np.cumsum([len(w) + 1 for w in words]) - 1
-    starts = [0, *(ends[:-1] + 1).tolist()]
-    ends = ends[min(shingle_words, len(words)) - 1 :].tolist()
-    digest = xxhash.xxh64_intdigest
+    hashes = shingle_hashes(words, shingle_words)
     counts = np.zeros(64, np.int64)
-    for k in range(0, len(ends), _CHUNK):
-        hashes = [digest(joined[a:b], HASH_SEED) for a, b in zip(starts[k : k + _CHUNK], ends[k : k + _CHUNK], strict=False)]
-        octets = np.array(hashes, np.uint64).astype(">u8").view(np.uint8).reshape(-1, 8)
+    for k in range(0, len(hashes), _CHUNK):
+        octets = hashes[k : k + _CHUNK].astype(">u8").view(np.uint8).reshape(-1, 8)
         counts += np.unpackbits(octets, axis=1).sum(axis=0, dtype=np.int32)
-    return int(np.packbits(2 * counts > len(ends)).view(">i8")[0])
+    return int(np.packbits(2 * counts > len(hashes)).view(">i8")[0])
 
 
 def fingerprint_of(text: str, shingle_words: int) -> Column:
