@@ -1,7 +1,8 @@
 """Fuzzy passages that documents share, found by chaining k-mer seeds.
 
 1. Seeds: of every ``WINDOW`` neighbouring five-word k-mers the one with the least hash stands
-   for them, so two texts that share ``WINDOW + 4`` words in a row share a seed.
+   for them, so two texts that share ``WINDOW + 4`` words in a row share a seed, and a common
+   passage of 50 words gives at least two.
 2. Links: the documents that hold a seed are put in one fixed order, and each is matched with
    the one before it. That gives one match per occurrence, however common a passage is.
 3. Chains: the matches of a pair of documents that are in order in both texts are chained at
@@ -29,6 +30,7 @@ WINDOW = 12
 GAP_COST = 0.05
 MISMATCH = 2
 DROP = 12
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 PASSAGES = "array<struct<start: int, stop: int, other_start: int, other_stop: int, similarity: double>>"
 
@@ -38,7 +40,12 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def seeds(text: str | None, min_words: int) -> list[dict]:
-    """The seeds of a whole text, each at its first place. None if it can't hold a passage."""
+    """The seeds of a whole text. None if it is too short to hold a passage.
+
+    Where one k-mer fills a stretch, as in a word said over and over, every ``WINDOW``-th place
+    stands for it. A seed's value also tells how often its k-mer was a seed before in the text,
+    so values are unique, and equal repetitive stretches still have several in common.
+    """
     words = words_of(text)
     if len(words) < min_words:
         return []
@@ -48,8 +55,14 @@ def seeds(text: str | None, min_words: int) -> list[dict]:
         at = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     else:
         at = np.array([hashes.argmin()])
-    values, first = np.unique(hashes[at], return_index=True)
-    return [{"seed": s, "pos": p} for s, p in zip(values.view(np.int64).tolist(), at[first].tolist(), strict=True)]
+    new = np.r_[True, (np.diff(at) != 1) | (hashes[at[1:]] != hashes[at[:-1]])]
+    into = np.arange(len(at)) - np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))
+    at = at[into % WINDOW == 0]
+    order = np.argsort(hashes[at], kind="stable")
+    values, first, counts = np.unique(hashes[at][order], return_index=True, return_counts=True)
+    before = np.arange(len(at)) - np.repeat(first, counts)
+    values = np.repeat(values, counts) + before.astype(np.uint64) * _ODD
+    return [{"seed": s, "pos": p} for s, p in zip(values.view(np.int64).tolist(), at[order].tolist(), strict=True)]
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
