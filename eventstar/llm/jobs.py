@@ -7,10 +7,12 @@ toxic), ``pages`` (page_id, url, html), ``conversations`` (conv_id, turn, role,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstar.llm import quality, simhash
+from eventstar.llm import bpe, chat, mixing, passages, quality, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,3 +29,30 @@ def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint (hex) of every document and the least id of its near-copies."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, distance=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, each with the document that keeps it."""
+    return passages.shared_passages(_table(spark, folder, "documents")).drop("key")
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix by source weights takes from every document."""
+    return mixing.mix(_table(spark, folder, "documents")).select("doc_id", "mix.*", "source")
+
+
+def digest_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Number and digest of each document's token ids, and the digest of their decoded text.
+
+    ``vocabulary`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = bpe.tokenize(_table(spark, folder, "documents"), vocabulary)
+    return rows.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def format_chats(turns: DataFrame) -> DataFrame:
+    """Format conversations as training examples, and read them back as one digest row each."""
+    return chat.read_back(chat.examples(turns))
