@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstar.llm import bpe, chat, mixing, passages, quality, simhash
+from eventstar.llm import bpe, chat, hamming, mixing, passages, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,18 @@ def digest_tokens(spark: SparkSession, folder: str, vocabulary: str | None = Non
 def format_chats(turns: DataFrame) -> DataFrame:
     """Format conversations as training examples, and read them back as one digest row each."""
     return chat.read_back(chat.examples(turns))
+
+
+def score_toxicity(spark: SparkSession, folder: str, threshold: float = 0.3) -> DataFrame:
+    """Toxicity of every document, learned from labelled ones that are not held out."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = toxicity.fit(docs, labels.where(~held_out))
+    rows = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def search_nearest(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k nearest embeddings by sign bits, for every fiftieth id."""
+    vectors = _table(spark, folder, "embeddings")
+    return hamming.nearest_codes(vectors, vectors.where("vec_id % 50 = 0"), k)
