@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstar.llm import bpe, chat, hamming, mixing, passages, quality, simhash, toxicity
+from eventstar.llm import bpe, chat, hamming, mixing, passages, quality, simhash, toxicity, warc, wrappers
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,18 @@ def search_nearest(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k nearest embeddings by sign bits, for every fiftieth id."""
     vectors = _table(spark, folder, "embeddings")
     return hamming.nearest_codes(vectors, vectors.where("vec_id % 50 = 0"), k)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, then read all records back; digests are those of what was read."""
+    pages = _table(spark, folder, "pages")
+    to = warc.archive_folder(pages)
+    records = warc.read_records(warc.write_archives(pages, to), to)
+    read = F.when(F.col("payload").isNotNull(), F.sha1("payload")).otherwise(F.col("payload_digest"))
+    return records.select("page_id", "payload_bytes", read.alias("payload_digest"), "record_type", "refers_to")
+
+
+def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page, and its length in characters."""
+    texts = wrappers.main_texts(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
