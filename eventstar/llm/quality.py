@@ -137,6 +137,11 @@ def _grow(table: pd.DataFrame, bad: np.ndarray, most: int, thresholds: int) -> R
                         best, best_gain = Condition(name, sign, float(t)), gain
         if best is None:
             break
+        # Put the threshold halfway to the nearest row that it leaves out.
+        values, hit = table[best.measure].to_numpy(), best.mask(table)
+        if (out := values[inside & ~hit]).size:
+            edge = out.max() if best.sign == ">=" else out.min()
+            best = Condition(best.measure, best.sign, float(best.threshold + edge) / 2)
         rule.append(best)
         inside &= best.mask(table)
     return tuple(rule)

@@ -66,16 +66,16 @@ def link_close(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
     """Links that join what is connected by steps of at most ``distance`` bits in one posting list.
 
     Every fingerprint gets at most one link, to an earlier member of its group, so a list of n
-    gives fewer than n links. Verifies n bits-of-difference vectors, one per member taken up.
+    gives fewer than n links.
     """
-    left = np.sort(prints)
+    left = np.sort(prints).view(np.uint64)  # numpy counts the bits of a signed number's absolute value
     links = []
     while len(left):
         group, left = left[:1], left[1:]
         k = 0
         while k < len(group) and len(left):
             near = np.bitwise_count(left ^ group[k]) <= distance
-            links += [(int(group[k]), int(x)) for x in left[near]]
+            links += [(int(group[k].view(np.int64)), x) for x in left[near].view(np.int64).tolist()]
             group, left = np.concatenate([group, left[near]]), left[~near]
             k += 1
     return links
@@ -90,7 +90,7 @@ def fingerprint_groups(prints: DataFrame, distance: int) -> DataFrame:
     lists = postings.groupBy("positions", "octets").agg(F.collect_list("fingerprint").alias("prints")).where(F.size("prints") > 1)
 
     def run(lists: pd.Series) -> pd.Series:
-        return pd.Series([[{"src": a, "dst": b} for a, b in link_close(np.asarray(x), distance)] for x in lists])
+        return pd.Series([[{"src": a, "dst": b} for a, b in link_close(np.asarray(x, np.int64), distance)] for x in lists])
 
     links = lists.select(F.explode(F.pandas_udf(run, "array<struct<src: bigint, dst: bigint>>")("prints")).alias("e"))
     return connected_components(links.select("e.src", "e.dst"))

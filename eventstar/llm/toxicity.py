@@ -46,7 +46,7 @@ def train(samples: list[bytes], size: int = 4096) -> bytes:
     except (zstandard.ZstdError, ValueError):
         content = b""
     missing = dict.fromkeys(s[k : k + 8] for s in samples for k in range(0, len(s), 8))
-    return (b"".join(c for c in missing if c not in content) + content)[-2 * size :]
+    return b"".join(c for c in missing if c not in content)[: 2 * size] + content
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -54,9 +54,8 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         strategy=zstandard.STRATEGY_LAZY2, min_match=6, window_log=13, hash_log=10, chain_log=10, search_log=4,
         target_length=8, write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
     )
-    if len(content) < 8:
-        return zstandard.ZstdCompressor(compression_params=parameters)
-    known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    # The compressor does not look for matches in the last bytes of a dictionary.
+    known = zstandard.ZstdCompressionDict(content + bytes(16), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     known.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=known, compression_params=parameters)
 
