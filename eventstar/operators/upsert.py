@@ -39,6 +39,8 @@ def upsert(batch: DataFrame, path: str, keys: Sequence[str], buckets: int = 16)
         )
         # Reading and rewriting the same folder: cut the lineage first.
         merged = kept.unionByName(keyed.select(*old.columns)).checkpoint()
+    elif keyed.isEmpty():
+        return  # a folder without a file would have no schema
     else:
         merged = keyed
     (

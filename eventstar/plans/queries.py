@@ -52,16 +52,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def export_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export rows; a small table that arrives as fewer splits than cores is spread first.
-
-    Parsing JSON is CPU-bound, so a single-split input would run on one core. Large inputs
-    already have many splits and are left as they are.
-    """
-    cells = table(spark, data_dir, "log_export")
-    cores = spark.sparkContext.defaultParallelism
-    if cells.rdd.getNumPartitions() < cores:
-        cells = cells.repartition(cores)
-    return cells
+    """Export rows."""
+    return table(spark, data_dir, "log_export")
 
 
 def staged_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -536,7 +528,7 @@ def incremental_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files before 2026-03-14 loaded first, the rest added as a second batch."""
     manifest = table(spark, data_dir, "export_files")
     cells = export_cells(spark, data_dir)
-    early = manifest.where(F.col("window_start") < F.lit("2026-03-14 00:00:00").cast("timestamp")).select("export_file")
+    early = manifest.where(F.col("window_start") < F.lit("2026-03-14 00:00:00Z").cast("timestamp")).select("export_file")
     first = cells.join(early, "export_file", "left_semi")
     second = cells.join(early, "export_file", "left_anti")
     star = _fresh_star(spark, "incremental")

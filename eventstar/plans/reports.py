@@ -113,7 +113,7 @@ def partition_fact_by_day(fact: DataFrame, path: str) -> DataFrame:
     """
     dated = fact.withColumn("event_date", utc_date("CreateTime"))
     (
-        dated.repartition("event_date")
+        dated.hint("rebalance", F.col("event_date"))  # splits large days over several tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")

@@ -32,19 +32,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable in this session (see :func:`checkpoint_root`)."""
-    checkpoint_root(spark)
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder for one run of a job."""
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     return f"{root.rstrip('/')}/eventstar-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def qualify(path: str) -> str:
-    """Turn a local path into a ``file:`` URI; URIs with a scheme pass unchanged."""
-    if "://" in path or path.startswith("file:"):
-        return path.rstrip("/")
-    return "file:" + os.path.abspath(path).rstrip("/")
+def qualify(spark: SparkSession, path: str) -> str:
+    """The full URI of a path; without a scheme it is on the cluster's default file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.makeQualified(found).toString().rstrip("/")

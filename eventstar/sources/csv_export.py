@@ -27,7 +27,7 @@ def read_export_csv(
 ) -> DataFrame:
     """Read every CSV file under ``path`` (a folder or object-store prefix, searched recursively).
 
-    Each file has a header naming ``columns``; every cell is read as a string exactly as
+    Each file has a header naming ``columns`` in that order, and other headers are an error. Every cell is read as a string exactly as
     written: line breaks, commas, quotes, backslashes and surrounding spaces are kept and a
     quoted empty cell is ''. ``file_column`` receives the file's path relative to ``path``.
     ``files`` restricts the read to those paths relative to ``path``.
@@ -39,6 +39,7 @@ def read_export_csv(
     reader = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
@@ -54,9 +55,9 @@ def read_export_csv(
         df = reader.csv([f"{path.rstrip('/')}/{f}" for f in files])
     if not file_column:
         return df
-    root = qualify(path) + "/"
-    file_path = F.col("_metadata.file_path")
-    relative = F.when(
-        file_path.startswith(F.lit(root)), F.expr(f"substring(_metadata.file_path, {len(root) + 1})")
-    ).otherwise(file_path)
+    root = qualify(spark, path) + "/"
+    # The reader gives a URI: percent-encoded, and with any number of slashes after file:.
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    file_path = F.regexp_replace(file_path, "^file:/+", "file:/")
+    relative = F.when(file_path.startswith(F.lit(root)), F.substring(file_path, F.lit(len(root) + 1), F.length(file_path))).otherwise(file_path)
     return df.select(relative.alias(file_column), *columns)

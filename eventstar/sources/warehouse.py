@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventstar.session import qualify
+from eventstar.sources.files import has_data_files
 
 MODES = ("error", "overwrite")
 
@@ -26,7 +27,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, raw_db: str = "raw", dw_db: str = "dw"):
         self.spark = spark
-        self.root = qualify(root)
+        self.root = qualify(spark, root)
         self.raw_db = raw_db
         self.dw_db = dw_db
 
@@ -45,7 +46,7 @@ class Warehouse:
             found = self.location_of(namespace)
             if found is None:
                 self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION '{wanted}'")
-            elif qualify(found) != qualify(wanted):
+            elif qualify(self.spark, found) != qualify(self.spark, wanted):
                 raise RuntimeError(
                     f"namespace {namespace} exists at {found}, not at {wanted}"
                 )
@@ -68,8 +69,21 @@ class Warehouse:
     def dw(self, table: str) -> str:
         return f"{self.dw_db}.{table}"
 
+    def path_of(self, name: str) -> str:
+        """Folder of a table of this warehouse, given as ``namespace.table``."""
+        namespace, _, table = name.partition(".")
+        return f"{self.root}/{'raw' if namespace == self.raw_db else 'dw'}/{table.lower()}"
+
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name)
+        """Whether there is such a table. One that another session left under the root is registered."""
+        if self.spark.catalog.tableExists(name):
+            return True
+        if not has_data_files(self.spark, self.path_of(name)):
+            return False
+        self.spark.catalog.createTable(name, path=self.path_of(name), source="parquet")
+        if any(c.isPartition for c in self.spark.catalog.listColumns(name)):
+            self.spark.catalog.recoverPartitions(name)
+        return True
 
     def create_table(self, name: str, schema: T.StructType) -> DataFrame:
         """Create an empty Parquet table; an existing table must have the same schema."""
@@ -80,7 +94,7 @@ class Warehouse:
             ]:
                 raise RuntimeError(f"table {name} exists with another schema: {found.simpleString()}")
             return self.spark.table(name)
-        self.spark.catalog.createTable(name, source="parquet", schema=schema)
+        self.spark.catalog.createTable(name, path=self.path_of(name), source="parquet", schema=schema)
         return self.spark.table(name)
 
     def check_absent(self, names: Sequence[str]) -> None:
@@ -99,12 +113,12 @@ class Warehouse:
         """Write ``df`` as the Parquet table ``name``; ``mode`` is ``error`` or ``overwrite``."""
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-        if mode == "error" and self.exists(name):
+        if self.exists(name) and mode == "error":
             raise TableExistsError(f"table {name} already exists")
         writer = df.write.format("parquet").mode("overwrite" if mode == "overwrite" else "errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(name)
+        writer.option("path", self.path_of(name)).saveAsTable(name)
         return self.spark.table(name)
 
     def table(self, name: str, n: int | None = None) -> DataFrame:

@@ -42,18 +42,23 @@ def _run(query_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark keeps in a stream's checkpoint: new for a new checkpoint, kept on restart."""
+    return spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
+
+
 def start_ingest(
     records: DataFrame, star: IncrementalStar, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep staging, dimensions and fact of ``star`` current with the feed.
 
-    Each micro-batch is one load batch named after its batch id: records already staged by
+    Each micro-batch is one load batch named after the stream and its batch id: records already staged by
     another batch are skipped, and a replayed batch overwrites its own partitions. No
     watermark is needed, so records that arrive late are still staged.
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        name = f"stream-{batch_id:012d}"
+        name = f"stream-{_stream_id(star.spark, checkpoint)}-{batch_id:012d}"
         clean = logs.clean_events(flat_feed_events(batch.dropDuplicates(RECORD_ID)))
         staging = star.wh.raw("raw_data")
         if star.wh.exists(staging):
