@@ -70,6 +70,11 @@ def tokens(page: str | None) -> tuple[list[str], list[str]]:
     return items, texts
 
 
+def _group(items: list[str]) -> str:
+    """A repeated group of the items; one that is such a group already stays as it is."""
+    return items[0] if len(items) == 1 and items[0][0] == "{" else "{ " + " ".join(items) + " }"
+
+
 def fold(items: list[str]) -> list[str]:
     """Make each run of equal neighbours, of up to 12 items each, a repeated group.
 
@@ -78,19 +83,19 @@ def fold(items: list[str]) -> list[str]:
     out: list[str] = []
     for item in items:
         out.append(item)
-        for size in (3, 2):
+        for size in (3, 2) if item[:2] == "</" else ():
             unit = out[-size:]
             if len(unit) == size and unit[0][0] == "<" and unit[0][1] != "/" and item == f"</{re.split('[.>]', unit[0][1:])[0]}>" and (size == 2 or unit[1] == "#"):
                 out[-size:] = ["{ " + " ".join(unit) + " }"]
                 break
         size = 1
-        while size <= min(_LONGEST_UNIT, len(out)):
-            group = out[-size] if size == 1 and out[-1][0] == "{" else "{ " + " ".join(out[-size:]) + " }"
-            if len(out) > size and out[-size - 1] == group:
+        while size <= min(_LONGEST_UNIT, len(out) - 1):
+            before = out[-size - 1]
+            if before[0] == "{" and before == _group(out[-size:]):
                 del out[-size:]
                 size = 1
-            elif len(out) >= 2 * size and out[-size:] == out[-2 * size : -size]:
-                out[-2 * size :] = [group]
+            elif before == out[-1] and len(out) >= 2 * size and out[-size:] == out[-2 * size : -size]:
+                out[-2 * size :] = [_group(out[-size:])]
                 size = 1
             else:
                 size += 1
