@@ -2,11 +2,13 @@
 
 The index has a row for each record with its file, offset, length, URL and payload digest. A read
 takes index rows, sorts them by place, and fetches neighbouring records with one range request.
+Each record is compressed by itself, so any of them can be read alone.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import re
 import uuid
 from collections.abc import Iterator
@@ -31,7 +33,7 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
-    """One record. A revisit keeps the HTTP headers of its payload but not the payload."""
+    """One record, compressed. A revisit keeps the HTTP headers of its payload but not the payload."""
     revisit = refers_to is not None
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block += b"" if revisit else payload
@@ -48,12 +50,12 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
         "Content-Length": len(block),
     }
     head = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None)
-    return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
+    return gzip.compress(b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n", compresslevel=3)
 
 
 def parse(data: bytes) -> dict:
     """The fields of :data:`RECORDS` but for the URL, from the bytes of one record."""
-    head, _, rest = data.partition(b"\r\n\r\n")
+    head, _, rest = gzip.decompress(data).partition(b"\r\n\r\n")
     fields = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
     http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     refers_to = fields.get("Refers-To-Page-ID")
@@ -93,8 +95,8 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
                 if out is None or offset >= file_bytes:
                     if out is not None:
                         out.close()
-                    name, offset = f"{uuid.uuid4().hex}.warc", 0
-                    out = store.open_output_stream(f"{top}/{name}")
+                    name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
+                    out = store.open_output_stream(f"{top}/{name}", compression=None)
                 data = record(None if page_id is None else int(page_id), url, html.encode(), digest, None if refers is None else int(refers), date)
                 out.write(data)
                 index.append((name, offset, len(data), page_id, url, digest))
