@@ -2,7 +2,7 @@
 
 1. Seeds: of every ``WINDOW`` neighbouring five-word k-mers the one with the least hash stands
    for them, so two texts that share ``WINDOW + 4`` words in a row share a seed, and a common
-   passage of 50 words gives at least two.
+   passage of 50 words gives at least three.
 2. Links: the documents that hold a seed are put in one fixed order, and each is matched with
    the one before it. That gives one match per occurrence, however common a passage is.
 3. Chains: the matches of a pair of documents that are in order in both texts are chained at
@@ -188,10 +188,15 @@ def shared_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.
     found = docs.select("key", F.explode(F.pandas_udf(seed_rows, "array<struct<seed: bigint, pos: int>>")("text")).alias("s"))
     found.select("key", "s.seed", "s.pos").write.parquet(path)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The seeds of one passage may have followed different documents, one match each. A passage of
+    # 50 words has three seeds, so a lone match counts as one of three in a row and else as chance.
+    along, pos = Window.partitionBy("key").orderBy("pos"), F.col("pos")
+    spans = (pos - F.lag("pos", 2).over(along), F.lead("pos").over(along) - F.lag("pos").over(along), F.lead("pos", 2).over(along) - pos)
+    close = F.coalesce(F.least(*spans) <= 2 * WINDOW, F.lit(False))
     pairs = (
-        _matches(spark.read.parquet(path), buckets).distinct()
-        .groupBy("key", "other").agg(F.collect_list(F.struct("pos", "other_pos")).alias("m"))
-        .where(F.size("m") > 1)
+        _matches(spark.read.parquet(path), buckets).distinct().withColumn("close", close)
+        .groupBy("key", "other").agg(F.collect_list(F.struct("pos", "other_pos")).alias("m"), F.max("close").alias("close"))
+        .where(F.col("close") | (F.size("m") > 1)).drop("close")
     )
     path = scratch_path(spark, "pairs")
     pairs.write.parquet(path)

@@ -99,6 +99,16 @@ def test_shared_passages_are_found_and_cut(spark, odd):
     assert passages.shared_passages(odd.limit(0)).count() == 0
 
 
+def test_passages_are_found_though_other_documents_share_parts(spark):
+    texts = []
+    for g in range(30):
+        passage = prose(g + 1000, 56).split()
+        parts = [passage, passage, passage[:28], passage[14:42]]
+        texts += [f"{prose(9 * g + i + 2000, 40)} {' '.join(p)} {prose(9 * g + i + 3000, 40)}" for i, p in enumerate(parts)]
+    found = passages.shared_passages(documents(spark, texts)).collect()
+    assert {frozenset((r.doc_id, r.other_doc_id)) for r in found} == {frozenset((4 * g, 4 * g + 1)) for g in range(30)}
+
+
 def test_chains_are_collinear_and_cheap():
     got = passages.chains([(0, 100), (10, 110), (20, 5), (30, 130), (900, 140)])
     assert got[0] == [(0, 100), (10, 110), (30, 130)]
