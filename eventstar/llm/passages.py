@@ -186,7 +186,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.
 
     path = scratch_path(spark, "seeds")
     found = docs.select("key", F.explode(F.pandas_udf(seed_rows, "array<struct<seed: bigint, pos: int>>")("text")).alias("s"))
-    found.select("key", "s.seed", "s.pos").write.parquet(path)
+    found.select("key", "s.seed", "s.pos").write.parquet(path, compression="zstd")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The seeds of one passage may have followed different documents, one match each. A passage of
     # 50 words has three seeds, so a lone match counts as one of three in a row and else as chance.
@@ -203,7 +203,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.
     pairs = spark.read.parquet(path)
     used = pairs.select("key").union(pairs.select("other")).distinct()
     path = scratch_path(spark, "texts")
-    docs.join(used, "key", "left_semi").dropDuplicates(["key"]).write.parquet(path)
+    docs.join(used, "key", "left_semi").dropDuplicates(["key"]).write.parquet(path, compression="zstd")
     texts = spark.read.parquet(path)
     others = texts.select(F.col("key").alias("other"), F.col("doc_id").alias("other_doc_id"), F.col("text").alias("other_text"))
     both = pairs.join(others, "other").join(texts, "key")
