@@ -7,14 +7,15 @@
    the one before it. That gives one match per occurrence, however common a passage is.
 3. Chains: the matches of a pair of documents that are in order in both texts are chained at
    the least gap cost; a Fenwick tree holds the best chain that ends before each position.
-4. Alignment: the words between and around the seeds of a chain are aligned. What is long
-   enough and similar enough is a passage.
+4. Alignment: the words between and around the seeds of a chain are aligned, and the chain is
+   split where they differ. What is long enough and similar enough is a passage.
 """
 
 from __future__ import annotations
 
 import re
 from difflib import SequenceMatcher
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -124,23 +125,59 @@ def _extend(x: list[bytes], y: list[bytes], i: int, j: int, step: int) -> tuple[
     return gone, matched
 
 
+def _parts(x: list[bytes], y: list[bytes], chain: list[tuple[int, int]], min_words: int, similarity: float) -> list[dict]:
+    """The passages of one chain, each long and similar enough by itself.
+
+    A chain may run over several passages with other text between them, so it is split wherever
+    the stretch between two seeds costs more than an extension may lose. Neighbours are put
+    together again if one of them is no passage alone, both are worth more than what lies between
+    costs, and the whole is a passage. What is long but not similar enough is split further.
+    """
+    steps = [(_same(x[p:r], y[q:s]), max(r - p, s - q)) for (p, q), (r, s) in zip(chain, chain[1:], strict=False)]
+    worth = [m - MISMATCH * (n - m) for m, n in steps]
+    matched, total = [0, *accumulate(m for m, _ in steps)], [0, *accumulate(worth)]
+
+    def judge(i: int, j: int) -> tuple[dict, int, bool]:
+        (a, b), (c, d) = chain[i], chain[j]
+        left, hits = _extend(x, y, a - 1, b - 1, -1)
+        right, more = _extend(x, y, c, d, 1)
+        start, stop, other_start, other_stop = a - left, c + right, b - left, d + right
+        alike = (matched[j] - matched[i] + hits + more) / max(stop - start, other_stop - other_start, 1)
+        shorter = min(stop - start, other_stop - other_start)
+        found = {"start": start, "stop": stop, "other_start": other_start, "other_stop": other_stop, "similarity": alike}
+        return found, shorter, shorter >= min_words and alike >= similarity
+
+    ends = [k for k, w in enumerate(worth) if w < -DROP] + [len(worth)]
+    runs: list[tuple[int, int]] = []
+    for i, j in zip([0, *(k + 1 for k in ends)], ends, strict=False):
+        while runs:
+            h, k = runs[-1]
+            least = min(total[k] - total[h], total[j] - total[i]) + KMER
+            if least <= -worth[k] or judge(h, k)[2] and judge(i, j)[2] or not judge(h, j)[2]:
+                break
+            i = runs.pop()[0]
+        runs.append((i, j))
+    found = []
+    while runs:
+        i, j = runs.pop()
+        passage, length, good = judge(i, j)
+        if good:
+            found.append(passage)
+        elif i < j and length >= min_words:
+            k = min(range(i, j), key=worth.__getitem__)
+            runs += [(i, k), (k + 1, j)]
+    return found[::-1]
+
+
 def align(text: str | None, other: str | None, matches: list[tuple[int, int]], min_words: int, similarity: float) -> list[dict]:
     """Passages of ``text`` that ``other`` has too, from the places of their common seeds."""
     x, y, found = words_of(text), words_of(other), []
-    taken: list[tuple[int, int]] = []
     for chain in chains(matches):
-        (a, b), (c, d) = chain[0], chain[-1]
-        if any(s <= a and c < e for s, e in taken):
+        if any(f["start"] <= chain[0][0] and chain[-1][0] < f["stop"] for f in found):
             continue
-        matched = sum(_same(x[p:r], y[q:s]) for (p, q), (r, s) in zip(chain, chain[1:], strict=False))
-        left, hits = _extend(x, y, a - 1, b - 1, -1)
-        right, more = _extend(x, y, c, d, 1)
-        start, stop, other_start, other_stop = a - left, c + right, b - left, d + right
-        length = max(stop - start, other_stop - other_start)
-        alike = (matched + hits + more) / max(length, 1)
-        if min(stop - start, other_stop - other_start) >= min_words and alike >= similarity:
-            taken.append((start, stop))
-            found.append({"start": start, "stop": stop, "other_start": other_start, "other_stop": other_stop, "similarity": alike})
+        for part in _parts(x, y, chain, min_words, similarity):
+            if not any(f["start"] <= part["start"] and part["stop"] <= f["stop"] for f in found):
+                found.append(part)
     return found
 
 

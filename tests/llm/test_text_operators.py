@@ -109,6 +109,23 @@ def test_passages_are_found_though_other_documents_share_parts(spark):
     assert {frozenset((r.doc_id, r.other_doc_id)) for r in found} == {frozenset((4 * g, 4 * g + 1)) for g in range(30)}
 
 
+def test_passages_with_other_text_between_them_are_found_one_by_one(spark):
+    texts, want = [], set()
+    for g, (size, gap) in enumerate([(60, 60), (60, 200), (500, 300), (500, 100)]):
+        first, second = prose(g + 4000, size), prose(g + 4100, size)
+        texts += [f"{first} {prose(2 * g + i + 4200, gap)} {second}" for i in range(2)]
+        want |= {(g, 0, size), (g, size + gap, 2 * size + gap)}
+    found = passages.shared_passages(documents(spark, texts)).collect()
+    assert len(found) == len(want)
+    assert all(any(r.doc_id // 2 == g and abs(r.start_word - a) <= 3 and abs(r.stop_word - b) <= 3 for r in found) for g, a, b in want)
+
+
+def test_a_passage_with_a_changed_middle_stays_whole():
+    text, other = prose(1, 100), " ".join([*prose(1, 100).split()[:44], *["changed"] * 12, *prose(1, 100).split()[56:]])
+    places = [(k, k) for k in (0, 10, 20, 30, 60, 70, 80, 90)]
+    assert [(p["start"], p["stop"]) for p in passages.align(text, other, places, 50, 0.8)] == [(0, 100)]
+
+
 def test_chains_are_collinear_and_cheap():
     got = passages.chains([(0, 100), (10, 110), (20, 5), (30, 130), (900, 140)])
     assert got[0] == [(0, 100), (10, 110), (30, 130)]
