@@ -24,6 +24,7 @@ from eventstar.session import scratch_path
 
 STEM = 4
 WINDOW_STEMS = 16
+MIN_MATCH = 6
 #: ASCII signs other than letters and digits separate words here.
 _SEPARATE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -51,7 +52,7 @@ def train(samples: list[bytes], size: int = 4096) -> bytes:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY2, min_match=6, window_log=13, hash_log=10, chain_log=10, search_log=4,
+        strategy=zstandard.STRATEGY_LAZY2, min_match=MIN_MATCH, window_log=13, hash_log=10, chain_log=10, search_log=4,
         target_length=8, write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
     )
     # The compressor does not look for matches in the last bytes of a dictionary.
@@ -71,14 +72,29 @@ def _compressors(known: Dictionaries) -> tuple[zstandard.ZstdCompressor, zstanda
     return _compressor(known.toxic), _compressor(known.ordinary)
 
 
+@lru_cache(maxsize=4)
+def _pieces(content: bytes) -> frozenset[bytes]:
+    return frozenset(content[k : k + MIN_MATCH] for k in range(len(content) - MIN_MATCH + 1))
+
+
 def margin(text: str | None, known: Dictionaries) -> int:
-    """The largest margin of all windows of a whole text; 0 for one without words."""
+    """The largest margin of all windows of a whole text; 0 for one without words.
+
+    A window starts at every word, so it does not matter where in a text a stretch stands. The
+    toxic dictionary can't shorten a window that has nothing of it, so such windows are passed over.
+    """
     toxic, ordinary = _compressors(known)
+    pieces = _pieces(known.toxic)
     codes = list(map(_code, stems(text)))
-    best = 0
-    for k in range(0, len(codes), WINDOW_STEMS):
-        window = b"".join(codes[k : k + WINDOW_STEMS])
-        best = max(best, len(ordinary.compress(window)) - len(toxic.compress(window)))
+    in_toxic = {c for c in set(codes) if any(c[k : k + MIN_MATCH] in pieces for k in range(len(c) - MIN_MATCH + 1))}
+    best = begin = 0
+    last = max(len(codes) - WINDOW_STEMS, 0)
+    for at in [k for k, c in enumerate(codes) if c in in_toxic]:
+        begin = max(begin, at - WINDOW_STEMS + 1)
+        while begin <= min(at, last):
+            window = b"".join(codes[begin : begin + WINDOW_STEMS])
+            best = max(best, len(ordinary.compress(window)) - len(toxic.compress(window)))
+            begin += 1
     return best
 
 

@@ -204,6 +204,14 @@ def test_toxic_documents_are_told_from_held_out_labels(spark, odd):
     assert docs.select(empty.score("text").alias("s")).where("s BETWEEN 0 AND 1").count() == 400
 
 
+def test_a_toxic_stretch_counts_the_same_wherever_it_stands():
+    # Made-up words stand for insults.
+    vile = [f"{w}word" for w in ("vile", "foul", "nasty", "crude")]
+    known = toxicity.Dictionaries(b"".join(toxicity._code(s) for s in toxicity.stems(" ".join(vile))), b"")
+    margins = {toxicity.margin(" ".join([prose(3, k), prose(1, 40), *vile, prose(2, 40)]), known) for k in range(20)}
+    assert len(margins) == 1 and margins.pop() > 0
+
+
 def test_nearest_codes_match_a_full_scan(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, rng.normal(size=40).tolist()) for i in range(300)] + [(300, None), (None, [1.0] * 40), (301, [0.5, None])]
