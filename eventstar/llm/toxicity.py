@@ -1,20 +1,23 @@
 """Toxicity by compression distance: which of two dictionaries shortens a window of text more.
 
-Words are cut to their stems (four characters) and coded as eight hash bytes each, so that a
-match in a dictionary is a match of whole stems, in any language and alphabet. One Zstandard
-dictionary is trained on the stems that set toxic documents apart, another on those that set
-ordinary ones apart. A window's margin is the bytes by which the toxic dictionary shortens it
-more than the ordinary one. A document counts by its largest margin; what a margin means is
-calibrated on labelled documents that the dictionaries were not trained on.
+Terms are whole words, or runs of letters where words are not spaced. Each is coded as eight hash
+bytes, so that a match in a dictionary is a match of whole terms, in any language and alphabet.
+Terms that set toxic or ordinary documents apart are marks; a mark can be the beginning that
+several words share, and stands for all of them. One Zstandard dictionary is trained on the marks
+of toxic documents, another on those of ordinary ones. A window's margin is the bytes by which the
+toxic dictionary shortens it more than the ordinary one. A document counts by its largest margin;
+what a margin means is calibrated on labelled documents that the dictionaries were not trained on.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -22,21 +25,44 @@ from pyspark.sql import functions as F
 
 from eventstar.session import scratch_path
 
-STEM = 4
-WINDOW_STEMS = 16
+WINDOW = 16
+BEGINNING = 4
 MIN_MATCH = 6
 #: ASCII signs other than letters and digits separate words here.
 _SEPARATE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+#: Runs of letters: in scripts that write short words without spaces, longer words without spaces, and others.
+_LETTERS = regex.compile(
+    r"([\p{Han}\p{Hiragana}\p{Katakana}ー]+)|([\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]+)"
+    r"|(?:(?![\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])[\p{L}\p{M}\p{N}])+")
 
 
-def stems(text: str | None) -> list[str]:
-    words = (text or "").lower().encode().translate(_SEPARATE).decode().split()
-    return [w[:STEM] for w in words]
+def terms(text: str | None) -> list[str]:
+    """Words of a text in order. Where words are not spaced, runs of two or four letters instead."""
+    out: list[str] = []
+    for word in (text or "").lower().encode().translate(_SEPARATE).decode().split():
+        if word.isascii():
+            out.append(word)
+            continue
+        for m in _LETTERS.finditer(word):
+            size = 2 if m[1] else 4 if m[2] else len(m[0])
+            out += [m[0][k : k + size] for k in range(max(len(m[0]) - size, 0) + 1)]
+    return out
+
+
+def beginnings(term: str) -> list[str]:
+    """What can stand for a term: its beginnings of four letters or more, and itself."""
+    return [term[:n] for n in range(min(BEGINNING, len(term)), len(term) + 1)]
+
+
+def marked(words: list[str], marks: frozenset[str]) -> list[str]:
+    """Words with the shortest mark that each begins with in its place, if there is one."""
+    short = {w: next((b for b in beginnings(w) if b in marks), w) for w in set(words)}
+    return [short[w] for w in words]
 
 
 @lru_cache(maxsize=200_000)
-def _code(stem: str) -> bytes:
-    return xxhash.xxh64_digest(stem.encode())
+def _code(term: str) -> bytes:
+    return xxhash.xxh64_digest(term.encode())
 
 
 def train(samples: list[bytes], size: int = 4096) -> bytes:
@@ -52,7 +78,7 @@ def train(samples: list[bytes], size: int = 4096) -> bytes:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY2, min_match=MIN_MATCH, window_log=13, hash_log=10, chain_log=10, search_log=4,
+        strategy=zstandard.STRATEGY_LAZY2, min_match=MIN_MATCH, window_log=15, hash_log=14, chain_log=14, search_log=4,
         target_length=8, write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
     )
     # The compressor does not look for matches in the last bytes of a dictionary.
@@ -65,6 +91,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 class Dictionaries:
     toxic: bytes
     ordinary: bytes
+    marks: frozenset[str] = frozenset()
 
 
 @lru_cache(maxsize=4)
@@ -73,8 +100,17 @@ def _compressors(known: Dictionaries) -> tuple[zstandard.ZstdCompressor, zstanda
 
 
 @lru_cache(maxsize=4)
-def _pieces(content: bytes) -> frozenset[bytes]:
-    return frozenset(content[k : k + MIN_MATCH] for k in range(len(content) - MIN_MATCH + 1))
+def _coder(known: Dictionaries) -> Callable[[str], tuple[bytes, bool]]:
+    """Gives the code of a word, and whether the toxic dictionary has any of it."""
+    content = known.toxic
+    pieces = {content[k : k + MIN_MATCH] for k in range(len(content) - MIN_MATCH + 1)}
+
+    @lru_cache(maxsize=200_000)
+    def code(word: str) -> tuple[bytes, bool]:
+        c = _code(marked([word], known.marks)[0])
+        return c, any(c[k : k + MIN_MATCH] in pieces for k in range(len(c) - MIN_MATCH + 1))
+
+    return code
 
 
 def margin(text: str | None, known: Dictionaries) -> int:
@@ -84,15 +120,13 @@ def margin(text: str | None, known: Dictionaries) -> int:
     toxic dictionary can't shorten a window that has nothing of it, so such windows are passed over.
     """
     toxic, ordinary = _compressors(known)
-    pieces = _pieces(known.toxic)
-    codes = list(map(_code, stems(text)))
-    in_toxic = {c for c in set(codes) if any(c[k : k + MIN_MATCH] in pieces for k in range(len(c) - MIN_MATCH + 1))}
+    codes = list(map(_coder(known), terms(text)))
     best = begin = 0
-    last = max(len(codes) - WINDOW_STEMS, 0)
-    for at in [k for k, c in enumerate(codes) if c in in_toxic]:
-        begin = max(begin, at - WINDOW_STEMS + 1)
+    last = max(len(codes) - WINDOW, 0)
+    for at in [k for k, (_, in_toxic) in enumerate(codes) if in_toxic]:
+        begin = max(begin, at - WINDOW + 1)
         while begin <= min(at, last):
-            window = b"".join(codes[begin : begin + WINDOW_STEMS])
+            window = b"".join([c for c, _ in codes[begin : begin + WINDOW]])
             best = max(best, len(ordinary.compress(window)) - len(toxic.compress(window)))
             begin += 1
     return best
@@ -131,12 +165,13 @@ class Model:
         return F.element_at(chances, F.least(margin_of(text, self.known), F.lit(len(self.chances) - 1)) + 1)
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, least_share: float = 0.04, lift: float = 5.0) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, least_share: float = 0.04, enough: int = 8, lift: float = 5.0) -> Model:
     """Learn from ``labels`` (``doc_id, toxic``) and the texts of those documents.
 
     At most ``sample_rows`` labelled documents are used, those whose ids have the smallest hashes;
-    two thirds train the dictionaries, the rest calibrate. A stem sets a kind of document apart
-    if it is in ``least_share`` of them, and ``lift`` times as common there as in the others.
+    two thirds train the dictionaries, the rest calibrate. A term sets a kind of document apart
+    if it is in ``least_share`` or ``enough`` of them, and ``lift`` times as common there as in the
+    others. The number ``enough`` lets languages that few documents are in have marks too.
     """
     spark = docs.sparkSession
     known = (
@@ -150,25 +185,35 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, least_sha
     rows = spark.read.parquet(path)
 
     def distinct(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(dict.fromkeys(stems(t))) for t in texts])
+        return pd.Series([list(dict.fromkeys(b for w in set(terms(t)) for b in beginnings(w))) for t in texts])
 
-    training = rows.where("trains").select("toxic", F.pandas_udf(distinct, "array<string>")("text").alias("stems"))
+    training = rows.where("trains").select("toxic", "text")
     n = {r["toxic"]: r["count"] for r in training.groupBy("toxic").count().collect()}
-    bad, good = n.get(1, 0), n.get(0, 0)
-    counts = training.select("toxic", F.explode("stems").alias("stem")).groupBy("stem").agg(
-        F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-    apart = counts.where((F.col("bad") >= max(2, least_share * bad)) | (F.col("good") >= max(2, least_share * good))).collect()
-    marks = (
-        {r["stem"] for r in apart if r["good"] >= max(2, least_share * good) and r["good"] / max(good, 1) > lift * (r["bad"] + 1) / max(bad, 1)},
-        {r["stem"] for r in apart if r["bad"] >= max(2, least_share * bad) and r["bad"] / max(bad, 1) > lift * (r["good"] + 1) / max(good, 1)},
-    )
+    counts = training.select("toxic", F.explode(F.pandas_udf(distinct, "array<string>")("text")).alias("term")).groupBy("term").agg(
+        F.sum(1 - F.col("toxic")).alias("0"), F.sum("toxic").alias("1"))
+
+    def apart(kind: int) -> Column:
+        own, others = n.get(kind, 0), n.get(1 - kind, 0)
+        often = F.col(str(kind)) >= max(2, min(enough, least_share * own))
+        return often & (F.col(str(kind)) / max(own, 1) > lift * (F.col(str(1 - kind)) + 1) / max(others, 1))
+
+    found = counts.select("*", apart(0).alias("ordinary"), apart(1).alias("bad")).where("ordinary OR bad").collect()
+
+    def closed(kind: str) -> frozenset[str]:
+        """Without beginnings that are no more common than a longer one: they say nothing of other words."""
+        seen = {r["term"]: (r["0"], r["1"]) for r in found if r[kind]}
+        return frozenset(seen) - {b for w in seen for b in beginnings(w)[:-1] if seen.get(b) == seen[w]}
+
+    marks = closed("ordinary"), closed("bad")
+    every = marks[0] | marks[1]
 
-    def coded(kinds: pd.Series, lists: pd.Series) -> pd.Series:
-        return pd.Series([b"".join(_code(s) for s in x if s in marks[k]) for k, x in zip(kinds, lists, strict=True)], dtype=object)
+    def coded(kinds: pd.Series, texts: pd.Series) -> pd.Series:
+        lists = (dict.fromkeys(marked(terms(t), every)) for t in texts)
+        return pd.Series([b"".join(_code(w) for w in x if w in marks[k]) for k, x in zip(kinds, lists, strict=True)], dtype=object)
 
-    samples = training.select("toxic", F.pandas_udf(coded, "binary")("toxic", "stems").alias("s")).where("octet_length(s) > 0").collect()
+    samples = training.select("toxic", F.pandas_udf(coded, "binary")("toxic", "text").alias("s")).where("octet_length(s) > 0").collect()
     samples = sorted((r["toxic"], bytes(r["s"])) for r in samples)
-    both = Dictionaries(train([s for k, s in samples if k == 1]), train([s for k, s in samples if k == 0]))
+    both = Dictionaries(train([s for k, s in samples if k == 1]), train([s for k, s in samples if k == 0]), every)
     checked = rows.where("NOT trains").select("toxic", margin_of("text", both).alias("m"))
     seen = checked.groupBy("m").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("bad")).collect()
     return Model(both, tuple(calibrate([(r["m"], r["n"], r["bad"]) for r in seen])))

@@ -207,11 +207,25 @@ def test_toxic_documents_are_told_from_held_out_labels(spark, odd):
 def test_a_toxic_stretch_counts_the_same_wherever_it_stands():
     # Made-up words stand for insults.
     vile = [f"{w}word" for w in ("vile", "foul", "nasty", "crude")]
-    known = toxicity.Dictionaries(b"".join(toxicity._code(s) for s in toxicity.stems(" ".join(vile))), b"")
+    known = toxicity.Dictionaries(b"".join(toxicity._code(w) for w in vile), b"")
     margins = {toxicity.margin(" ".join([prose(3, k), prose(1, 40), *vile, prose(2, 40)]), known) for k in range(20)}
     assert len(margins) == 1 and margins.pop() > 0
 
 
+def test_toxic_terms_of_rare_languages_count_and_their_first_letters_do_not(spark):
+    # Made up for the test: "vileword" and a run of Chinese letters stand for insults.
+    han = "".join(map(chr, range(0x4E00, 0x4E80)))
+    rng = random.Random(8)
+    texts = [f"{prose(i, 60)} {'vileword' if i % 2 else 'vilest'} {prose(i + 900, 60)}" for i in range(900)]
+    texts += ["".join(rng.choices(han, k=90)) + ("龍龜靈鬱" if i % 2 else "") + "".join(rng.choices(han, k=90)) for i in range(60)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(len(texts))], "doc_id long, toxic int")
+    model = toxicity.fit(documents(spark, texts), labels)
+    assert {"vileword", "龍龜", "龜靈", "靈鬱"} <= model.known.marks
+    filler = "".join(han[:40])
+    assert toxicity.margin(f"{filler}龍龜靈鬱{filler}", model.known) > toxicity.margin(filler * 2, model.known)
+    assert toxicity.marked(["vileword", "vile"], model.known.marks) == ["vileword", "vile"] and "vile" not in model.known.marks
+
+
 def test_nearest_codes_match_a_full_scan(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, rng.normal(size=40).tolist()) for i in range(300)] + [(300, None), (None, [1.0] * 40), (301, [0.5, None])]
