@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _NONE = 1 << 62
@@ -146,8 +146,8 @@ class Vocabulary:
         for token, i in (self.ids | special).items():
             self.tokens[i] = token
         letters = byte_alphabet()
-        self.inner = [self.ids[c] for c in letters]
-        self.last = [self.ids[c + suffix] for c in letters]
+        self.inner = np.array([self.ids[c] for c in letters], np.int64)
+        self.last = np.array([self.ids[c + suffix] for c in letters], np.int64)
         split = next(p["pattern"]["Regex"] for p in file["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         # The class \s of the file is Unicode's White_Space; here \s has four more characters.
         self.pieces = regex.compile(split.replace(r"\s", r"\p{White_Space}"))
@@ -157,21 +157,26 @@ class Vocabulary:
 
     def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
         """Ids of each piece: short ones together by length, long ones one by one."""
-        found: dict[str, bytes] = {}
-        by_width: dict[int, list[tuple[str, list[int]]]] = {}
-        for piece in pieces:
-            data = piece.encode()
-            symbols = [*map(self.inner.__getitem__, data[:-1]), self.last[data[-1]]]
-            if len(symbols) > LONG_PIECE:
-                found[piece] = np.array(merge(symbols, self.pairs), "<u4").tobytes()
-            else:
-                by_width.setdefault(max(2, 1 << (len(symbols) - 1).bit_length()), []).append((piece, symbols))
-        for width, group in by_width.items():
-            words = np.array([x + [-1] * (width - len(x)) for _, x in group], np.int64)
+        data = [piece.encode() for piece in pieces]
+        sizes = np.fromiter(map(len, data), np.int64, len(data))
+        found = {
+            pieces[k]: np.array(merge([*self.inner[[*data[k][:-1]]].tolist(), int(self.last[data[k][-1]])], self.pairs), "<u4").tobytes()
+            for k in np.flatnonzero(sizes > LONG_PIECE).tolist()
+        }
+        low = 0
+        for width in (2 << k for k in range(LONG_PIECE.bit_length() - 1)):
+            group = np.flatnonzero((sizes > low) & (sizes <= width)).tolist()
+            low = width
+            if not group:
+                continue
+            signs = np.array([data[k] for k in group], f"S{width}").view(np.uint8).reshape(-1, width)
+            ends = sizes[group][:, None] - 1
+            places = np.arange(width)
+            words = np.where(places < ends, self.inner[signs], np.where(places == ends, self.last[signs], -1))
             words = merge_many(words, *self.table)
             codes = words[words >= 0].astype("<u4").tobytes()
             stops = (4 * np.cumsum((words >= 0).sum(axis=1))).tolist()
-            found |= {p: codes[a:b] for (p, _), a, b in zip(group, [0, *stops], stops, strict=False)}
+            found |= {pieces[k]: codes[a:b] for k, a, b in zip(group, [0, *stops], stops, strict=False)}
         return found
 
     def _learn(self, words: set[bytes]) -> None:
@@ -230,27 +235,29 @@ def _share(df: DataFrame, path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1]
 
 
-def encoded(df: DataFrame, path: str, text: str = "text") -> Column:
-    """Binary column: the ids of a text column by the vocabulary at ``path``."""
-    name = _share(df, path)
+def tokenize(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
+    """``doc_id``, ``ids`` (binary) and ``n_tokens`` of every row; null text counts as empty."""
+    name = _share(docs, path)
 
     def run(texts: pd.Series) -> pd.Series:
         return pd.Series(_vocabulary(name).encode_all(texts), dtype=object)
 
-    return F.pandas_udf(run, "binary")(F.col(f"`{text}`"))
-
+    rows = docs.select("doc_id", F.pandas_udf(run, "binary")(F.col(f"`{text}`")).alias("ids"))
+    return rows.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"))
 
-def decoded(df: DataFrame, path: str, ids: str) -> Column:
-    """Text column: the decoded ids of a binary column made by :func:`encoded`; null stays null."""
-    name = _share(df, path)
 
-    def run(codes: pd.Series) -> pd.Series:
-        return pd.Series([None if x is None else _vocabulary(name).decode(x) for x in codes], dtype=object)
+def round_trip(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
+    """What :func:`tokenize` gives, and ``decoded``, the text of the ids. One function encodes and decodes.
 
-    return F.pandas_udf(run, "string")(F.col(f"`{ids}`"))
+    Spark would run an encoder twice whose ids are both returned and decoded by a second function.
+    """
+    name = _share(docs, path)
 
+    def run(texts: pd.Series) -> pd.DataFrame:
+        known = _vocabulary(name)
+        ids = known.encode_all(texts)
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(known.decode, ids), dtype=object)})
 
-def tokenize(docs: DataFrame, path: str) -> DataFrame:
-    """``doc_id``, ``ids`` (binary), ``n_tokens`` and ``decoded`` of every row; null text counts as empty."""
-    rows = docs.select("doc_id", encoded(docs, path).alias("ids"))
-    return rows.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), decoded(rows, path, "ids").alias("decoded"))
+    both = F.pandas_udf(run, "ids binary, decoded string")(F.col(f"`{text}`"))
+    rows = docs.select("doc_id", both.alias("both")).select("doc_id", "both.*")
+    return rows.select("doc_id", "ids", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "decoded")

@@ -47,7 +47,7 @@ def digest_tokens(spark: SparkSession, folder: str, vocabulary: str | None = Non
     ``vocabulary`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    rows = bpe.tokenize(_table(spark, folder, "documents"), vocabulary)
+    rows = bpe.round_trip(_table(spark, folder, "documents"), vocabulary)
     return rows.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

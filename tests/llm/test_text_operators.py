@@ -183,7 +183,7 @@ def test_tokens_match_the_tokenizers_library(spark, odd):
     rng = random.Random(4)
     texts = ["".join(rng.choice("aeé İΣσßñ'́ \x1c 中한1½.,!\n<|") for _ in range(30)) for _ in range(200)]
     texts += ["<|endoftext|> it's <|startoftext|>x", "Ab" * 500, "", None]
-    for r in bpe.tokenize(documents(spark, texts), path).collect():
+    for r in bpe.round_trip(documents(spark, texts), path).collect():
         ids = theirs.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert np.frombuffer(r.ids, "<u4").tolist() == ids
         assert r.decoded == theirs.decode(ids, skip_special_tokens=False)
