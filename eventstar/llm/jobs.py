@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstar.llm import bpe, chat, hamming, mixing, passages, quality, simhash, toxicity, warc, wrappers
+from eventstar.llm import bpe, chat, hamming, lines, mixing, passages, quality, simhash, toxicity, warc, wrappers
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +86,9 @@ def extract_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page, and its length in characters."""
     texts = wrappers.main_texts(_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them it loses to others, and the digest of the rest."""
+    found = lines.drop_repeated(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
