@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstar.llm import bpe, chat, hamming, lines, mixing, passages, quality, simhash, toxicity, warc, wrappers
+from eventstar.llm import bpe, chat, hamming, lines, mixing, passages, phrases, quality, repair, simhash, toxicity, warc, wrappers
+from eventstar.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +93,21 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of every document, how many of them it loses to others, and the digest of the rest."""
     found = lines.drop_repeated(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together most often for what they are."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def repair_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of every id in ``conversations``; zeros for those without turns."""
+    path = scratch_path(turns.sparkSession, "repaired")
+    repair.repair(turns).write.parquet(path)
+    found = repair.digests(turns.sparkSession.read.parquet(path)).withColumnRenamed("conv_id", "_id")
+    ids = conversations.select("conv_id").distinct()
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return ids.join(found, F.col("conv_id").eqNullSafe(F.col("_id")), "left").select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
