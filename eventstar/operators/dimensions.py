@@ -36,8 +36,6 @@ class Dimension:
     computed from the natural key. ``valid`` filters candidate members (default: every natural
     key column present). ``order_by`` numbers members (default: the natural key). ``default``
     holds the default member's values, keyed ``-1``. ``types`` casts the stored columns.
-    ``large`` marks a dimension that can grow like the fact, so lookups shuffle on a hash of
-    its key instead of broadcasting it.
     """
 
     name: str
@@ -49,7 +47,6 @@ class Dimension:
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     valid: Callable[[], Column] | None = None
     order_by: tuple[str, ...] | None = None
-    large: bool = False
 
     @property
     def output_columns(self) -> list[str]:
@@ -102,13 +99,44 @@ def build_dimension(events: DataFrame, dim: Dimension, with_default: bool = True
     Duplicates are removed with a hash aggregate (partial aggregation first, so a hot value
     collapses on the map side); numbering uses :func:`dense_keys`.
     """
-    rows = members(events, dim)
-    order = list(dim.order_by or dim.columns)
-    numbered = dense_keys(rows, order, dim.key)
-    typed = numbered.select(
-        F.col(dim.key).cast("bigint").alias(dim.key),
-        *[F.col(c).cast(dim.types[c]).alias(c) for c in [*dim.columns, *dim.derived.keys()]],
-    )
+    typed = number_members(members(events, dim), dim)
     if with_default:
         typed = typed.unionByName(default_row(events, dim))
     return typed
+
+
+def number_members(rows: DataFrame, dim: Dimension, start: int = 1) -> DataFrame:
+    """Rows of the dimension table for new members, keyed from ``start`` in the dimension's order."""
+    numbered = dense_keys(rows, list(dim.order_by or dim.columns), dim.key, start=start)
+    return numbered.select(
+        F.col(dim.key).cast("bigint").alias(dim.key),
+        *[F.col(c).cast(dim.types[c]).alias(c) for c in [*dim.columns, *dim.derived.keys()]],
+    )
+
+
+def _natural_hash(dim: Dimension) -> list[Column]:
+    """128 bits of a natural key. Spark's hash passes over NULLs, so where they are is hashed too."""
+    parts = [x for c in dim.columns for x in (F.col(c).isNull(), F.col(c).cast(dim.types[c]))]
+    return [F.xxhash64(*parts).alias("_h1"), F.xxhash64(F.lit(dim.name), *parts).alias("_h2")]
+
+
+def missing_members(events: DataFrame, current: DataFrame, dim: Dimension) -> DataFrame:
+    """Members of ``events`` that the dimension table lacks, numbered after its greatest key.
+
+    Compared by hashes, so that no text of the table's members is shuffled.
+    """
+    known = current.where(F.col(dim.key) != -1).select(*_natural_hash(dim))
+    new = members(events, dim).select("*", *_natural_hash(dim)).join(known, ["_h1", "_h2"], "left_anti").drop("_h1", "_h2")
+    top = current.agg(F.max(dim.key)).first()[0]
+    return number_members(new, dim, start=max(int(top or 0), 0) + 1)
+
+
+def number_within(rows: DataFrame, group: str, order_by: str, name: str) -> DataFrame:
+    """Number rows 1..N within each group in the order of a column, for all groups in one pass.
+
+    One numbering runs over all groups, and each group's least number is taken off. There is one row per group in
+    what is broadcast, so ``group`` must have few values; how many rows a group has does not matter.
+    """
+    numbered = dense_keys(rows, [group, order_by], name)
+    least = numbered.groupBy(group).agg((F.min(name) - 1).alias("_before"))
+    return numbered.join(F.broadcast(least), group).withColumn(name, F.col(name) - F.col("_before")).drop("_before")

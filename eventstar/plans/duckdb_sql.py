@@ -306,6 +306,95 @@ FROM docs
 WHERE p IS NULL OR json_type(p, '$.message') IS DISTINCT FROM 'VARCHAR'
   OR contains(json_extract_string(p, '$.message'), 'test message')"""
 
+MESSAGES = f"""{BASE},
+messages AS (
+  SELECT {_q(DROPPED_NAMES)}, {_LEASES} FROM flat WHERE message IS NOT NULL AND NOT contains(message, 'test message')
+)"""
+RECORDS = 'count(DISTINCT (topic, "partition", "offset", CreateTime))'
+
+ATTRIBUTE_DROPS_TO_CLIENTS = f"""{MESSAGES},
+drops AS (
+  SELECT DISTINCT topic, "partition", "offset", CreateTime AS dropped_at,
+    regexp_extract(message, 'fwd: DROP .*src=([0-9.]+) dst=([0-9.]+) ', 1) AS src,
+    regexp_extract(message, 'fwd: DROP .*src=([0-9.]+) dst=([0-9.]+) ', 2) AS dst
+  FROM messages WHERE regexp_matches(message, 'fwd: DROP .*src=([0-9.]+) dst=([0-9.]+) ')
+),
+granted AS (
+  SELECT * FROM messages WHERE dhcp_lease_ip_addr <> '' AND dhcp_lease_mac_addr <> '' AND CreateTime IS NOT NULL
+),
+matched AS (
+  SELECT d.*, g.dhcp_lease_mac_addr AS mac, g.dhcp_lease_client_name AS client_name, g.CreateTime AS leased_at,
+    row_number() OVER (PARTITION BY d.topic, d."partition", d."offset", d.dropped_at, d.src, d.dst
+      ORDER BY g.CreateTime DESC NULLS LAST, g."offset" DESC NULLS LAST, g.topic DESC NULLS LAST, g."partition" DESC NULLS LAST,
+        g.dhcp_lease_mac_addr DESC, g.dhcp_lease_client_name DESC NULLS LAST) AS place
+  FROM drops d LEFT JOIN granted g ON g.dhcp_lease_ip_addr = d.dst AND g.CreateTime <= d.dropped_at
+)
+SELECT topic, "partition", "offset", dropped_at, src, dst, mac, client_name, leased_at FROM matched WHERE place = 1"""
+MESSAGE_TEMPLATES = f"""{MESSAGES}
+SELECT regexp_replace(message, '[^ \\t\\n\\r\\[\\](),;="/]*[0-9][^ \\t\\n\\r\\[\\](),;="/]*', '#', 'g') AS template,
+  count(*), count(DISTINCT nullif(host, '')), min(CreateTime), max(CreateTime)
+FROM messages GROUP BY 1"""
+_FAILED = r"sshd\[[0-9]+\]: Failed [^ ]+ for (?:invalid user )?(.*) from ([^ ]+) port "
+AUTH_FAILURES_BY_SOURCE = f"""{MESSAGES}
+SELECT regexp_extract(message, '{_FAILED}', 2), regexp_extract(message, '{_FAILED}', 1),
+  date_trunc('hour', make_timestamp(CreateTime * 1000)), {RECORDS}
+FROM messages WHERE regexp_matches(message, '{_FAILED}') GROUP BY 1, 2, 3"""
+HOST_MESSAGE_MIX = f"""{MESSAGES}
+SELECT host, CAST(make_timestamp(CreateTime * 1000) AS DATE),
+  CASE WHEN contains(message, 'DHCP_LEASE"') THEN 'dhcp_lease' WHEN contains(message, 'DHCP_RELEASE"') THEN 'dhcp_release'
+    WHEN contains(message, 'DHCP_NAK"') THEN 'dhcp_nak' WHEN contains(message, ' changed state to ') THEN 'link'
+    WHEN contains(message, 'sshd[') THEN 'auth' WHEN contains(message, 'fwd: ') THEN 'firewall' ELSE 'other' END,
+  {RECORDS}
+FROM messages WHERE host <> '' AND CreateTime IS NOT NULL GROUP BY 1, 2, 3"""
+SUBNET_LEASE_COUNTS = f"""{MESSAGES},
+leased AS (SELECT *, dhcp_lease_ip_addr AS ip FROM messages), parts AS (SELECT *, {_OCTETS} FROM leased)
+SELECT concat_ws('.', byte1, byte2, byte3), {RECORDS}, count(DISTINCT nullif(dhcp_lease_mac_addr, ''))
+FROM parts WHERE {_VALID} GROUP BY 1"""
+
+_CUTOFF = "epoch_ms(TIMESTAMP '2026-03-16 00:00:00')"
+_PURGED = {
+    "dim_host": ("host_id", ["host_id"]),
+    "dim_ip": ("ip_id", ["remote_ip_address_id", "dhcp_lease_ip_address_id"]),
+    "dim_kafka": ("kafka_id", ["kafka_id"]),
+    "dim_raw_msg": ("raw_msg_id", ["raw_msg_id"]),
+    "dim_dhcp": ("dhcp_id", ["dhcp_id"]),
+}
+PURGE_EXPIRED_LOGS = f"{STAR},\nkept AS (SELECT * FROM fact WHERE CreateTime IS NULL OR CreateTime >= {_CUTOFF})\n" + " UNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, (SELECT count(*) FROM fact) - count(*), count(*) FROM kept" for t in ("raw_data", "fact_kafka_logs")]
+    + [
+        f"SELECT '{t}', count(*) FILTER (NOT used), count(*) FILTER (used) FROM (SELECT {key} = -1 OR "
+        + " OR ".join(f"{key} IN (SELECT {c} FROM kept)" for c in refs) + f" AS used FROM {t})"
+        for t, (key, refs) in _PURGED.items()
+    ]
+)
+_EACH_MESSAGE = f"""{MESSAGES},
+found AS (
+  SELECT unnest([
+    {{'dimension': 'dim_link', 'k': CASE WHEN regexp_matches(message, 'interface ([^ ]+) changed state to ([^ ]+)')
+      THEN [regexp_extract(message, 'interface ([^ ]+) changed state to ([^ ]+)', 1),
+            regexp_extract(message, 'interface ([^ ]+) changed state to ([^ ]+)', 2)] ELSE [] END}},
+    {{'dimension': 'dim_login', 'k': CASE WHEN regexp_matches(message, 'sshd\\[[0-9]+\\]: ([^ ]+) [^ ]+ for (?:invalid user )?(.*) from [^ ]+ port ')
+      THEN [regexp_extract(message, 'sshd\\[[0-9]+\\]: ([^ ]+) [^ ]+ for (?:invalid user )?(.*) from [^ ]+ port ', 1),
+            regexp_extract(message, 'sshd\\[[0-9]+\\]: ([^ ]+) [^ ]+ for (?:invalid user )?(.*) from [^ ]+ port ', 2)] ELSE [] END}},
+    {{'dimension': 'dim_drop', 'k': CASE WHEN regexp_matches(message, 'fwd: DROP in=([^ ]+) .*proto=([^ ]+) .*dpt=([0-9]+)')
+      THEN [regexp_extract(message, 'fwd: DROP in=([^ ]+) .*proto=([^ ]+) .*dpt=([0-9]+)', 1),
+            regexp_extract(message, 'fwd: DROP in=([^ ]+) .*proto=([^ ]+) .*dpt=([0-9]+)', 2),
+            regexp_extract(message, 'fwd: DROP in=([^ ]+) .*proto=([^ ]+) .*dpt=([0-9]+)', 3)] ELSE [] END}}
+  ], recursive := false) AS m FROM messages
+),
+counted AS (SELECT m.dimension AS dimension, m.k AS k, count(*) AS events FROM found GROUP BY 1, 2)"""
+STAR_BY_MESSAGE_TYPE = f"""{_EACH_MESSAGE}
+SELECT dimension, CASE WHEN len(k) = 0 THEN -1 ELSE row_number() OVER (PARTITION BY dimension, len(k) = 0 ORDER BY k) END, k, events FROM counted"""
+DIMENSIONS_FROM_SPARSE_FIELDS = f"""WITH {DOCS},
+{FLAT},
+kept AS (SELECT * FROM flat WHERE message IS NOT NULL AND NOT contains(message, 'test message')),
+found AS (""" + " UNION ALL ".join(
+    f"""SELECT '{f}' AS field_name, coalesce("{f}", '') AS value, count(*) AS events FROM kept GROUP BY 1, 2""" for f in EMPTY_PAYLOAD_FIELDS
+) + """),
+held AS (SELECT field_name FROM found WHERE value <> '' GROUP BY 1)
+SELECT field_name, CASE WHEN value = '' THEN -1 ELSE row_number() OVER (PARTITION BY field_name, value = '' ORDER BY value) END, value, events
+FROM found WHERE field_name IN (FROM held)"""
+
 # Oracle SQL by job name.
 ORACLE_SQL = {
     "csv_multiline_scan": CSV_MULTILINE_SCAN,
@@ -357,4 +446,13 @@ ORACLE_SQL = {
     "offset_gap_report": OFFSET_GAP_REPORT,
     "validate_export_manifest": VALIDATE_EXPORT_MANIFEST,
     "quarantine_rejected_rows": QUARANTINE_REJECTED_ROWS,
+    "attribute_drops_to_clients": ATTRIBUTE_DROPS_TO_CLIENTS,
+    "message_templates": MESSAGE_TEMPLATES,
+    "auth_failures_by_source": AUTH_FAILURES_BY_SOURCE,
+    "host_message_mix": HOST_MESSAGE_MIX,
+    "subnet_lease_counts": SUBNET_LEASE_COUNTS,
+    "load_prepared_warehouse": FACT_LOGS,
+    "purge_expired_logs": PURGE_EXPIRED_LOGS,
+    "star_by_message_type": STAR_BY_MESSAGE_TYPE,
+    "dimensions_from_sparse_fields": DIMENSIONS_FROM_SPARSE_FIELDS,
 }

@@ -10,13 +10,12 @@ listed batches, so a batch stopped halfway is invisible until it is re-run.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventstar.operators.dimensions import Dimension, default_row, members
-from eventstar.operators.keys import dense_keys
+from eventstar.operators.dimensions import Dimension, missing_members
 from eventstar.plans import logs
 from eventstar.sources.warehouse import Warehouse, append_by_name
 
@@ -32,11 +31,7 @@ class IncrementalStar:
         self.wh = Warehouse(spark, root, raw_db, dw_db)
         self.dims = dims
         self.wh.create_namespaces()
-        for dim in dims:
-            name = self.wh.dw(dim.name)
-            if not self.wh.exists(name):
-                self.wh.create_table(name, logs.dimension_schema(dim))
-                append_by_name(default_row(spark.range(1), dim), name)
+        logs.create_dimension_tables(self.wh, dims)
         if not self.wh.exists(self.wh.raw(LOADED)):
             self.wh.create_table(self.wh.raw(LOADED), _loaded_schema())
 
@@ -46,21 +41,7 @@ class IncrementalStar:
     def add_members(self, events: DataFrame, dim: Dimension) -> None:
         """Append members of ``events`` that the dimension lacks, keyed after its maximum."""
         name = self.wh.dw(dim.name)
-        current = self.spark.table(name)
-        cond = F.lit(True)
-        for c in dim.columns:
-            cond = cond & F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
-        new = members(events, dim).alias("n").join(
-            current.where(F.col(dim.key) != -1).alias("o"), cond, "left_anti"
-        )
-        top = current.agg(F.max(dim.key)).first()[0]
-        start = max(int(top or 0), 0) + 1
-        numbered = dense_keys(new, list(dim.order_by or dim.columns), dim.key, start=start)
-        typed = numbered.select(
-            F.col(dim.key).cast("bigint").alias(dim.key),
-            *[F.col(c).cast(dim.types[c]).alias(c) for c in [*dim.columns, *dim.derived.keys()]],
-        )
-        append_by_name(typed, name)
+        append_by_name(missing_members(events, self.spark.table(name), dim), name)
 
     def _overwrite_partition(self, df: DataFrame, table: str) -> None:
         if not self.wh.exists(table):
@@ -115,17 +96,6 @@ def _loaded_schema():
     return T.StructType([T.StructField(BATCH, T.StringType())])
 
 
-def load_files(
-    star: IncrementalStar,
-    clean_by_file: Callable[[str], DataFrame],
-    files: Sequence[str],
-    stop: Callable[[str], None] | None = None,
-) -> None:
-    """Load export files one batch each, in the given order, skipping loaded ones."""
-    for name in files:
-        star.load_batch(clean_by_file(name), name, stop)
-
-
 def file_order(manifest: DataFrame, arrived: DataFrame) -> list[str]:
     """Arrived export files in manifest ``window_start`` order, then by name.
 

@@ -7,7 +7,7 @@ topic-partition, raw message, DHCP client) and one fact row per clean event.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +17,11 @@ from eventstar.functions.json_schema import EMPTY_PAYLOAD_FIELDS, EXPORT_CELL_SC
 from eventstar.functions.network import OCTET_COLUMNS, octet, octets_valid, strict_ipv4
 from eventstar.functions.text import LEASE_PATTERNS, TEST_MESSAGE_MARKER
 from eventstar.operators.cleaning import drop_columns, exclude_substring, regex_extract_fields
-from eventstar.operators.dimensions import Dimension, build_dimension
+from eventstar.operators.dimensions import Dimension, build_dimension, default_row, missing_members
 from eventstar.operators.lookups import Lookup, lookup_all
 from eventstar.operators.nested import flatten_structs, parse_json_columns, promote_nested_field
 from eventstar.sources.csv_export import read_export_csv
-from eventstar.sources.warehouse import Warehouse
+from eventstar.sources.warehouse import Warehouse, append_by_name
 
 LEASE_COLUMNS = list(LEASE_PATTERNS.keys())
 MAC, CLIENT, OPT82 = "dhcp_lease_mac_addr", "dhcp_lease_client_name", "dhcp_lease_opt82"
@@ -51,6 +51,12 @@ def clean_events(flat: DataFrame, keep_null: bool = False) -> DataFrame:
     return parse_lease_message(drop_columns(flat, EMPTY_PAYLOAD_FIELDS), keep_null=keep_null)
 
 
+def clean_messages(flat: DataFrame) -> DataFrame:
+    """Clean events that still have their message, for jobs that read more out of it."""
+    kept = exclude_substring(drop_columns(flat, EMPTY_PAYLOAD_FIELDS), "message", TEST_MESSAGE_MARKER)
+    return regex_extract_fields(kept, "message", LEASE_PATTERNS)
+
+
 def read_clean_events(spark: SparkSession, csv_path: str) -> DataFrame:
     """CSV export files under ``csv_path`` to clean events."""
     return clean_events(extract_events(read_export_csv(spark, csv_path)))
@@ -110,7 +116,6 @@ DIM_RAW_MSG = Dimension(
     sources=({"raw_msg": "rawMessage", "type": "type"},),
     types={"raw_msg": "string", "type": "string"},
     default={"raw_msg": "", "type": ""},
-    large=True,
 )
 
 DIM_DHCP = Dimension(
@@ -206,14 +211,16 @@ def build_dimensions(staged: DataFrame, dims=LOG_DIMENSIONS) -> dict[str, DataFr
     return {d.name: build_dimension(staged, d) for d in dims}
 
 
-def build_fact(staged: DataFrame, dims: Mapping[str, DataFrame], lookups=FACT_LOOKUPS) -> DataFrame:
+def build_fact(
+    staged: DataFrame, dims: Mapping[str, DataFrame], lookups=FACT_LOOKUPS, columns: Sequence[tuple[str, str]] = FACT_COLUMNS
+) -> DataFrame:
     """One fact row per staged event (per matching combination for as-written lookups)."""
     needed = {"CreateTime", "offset", "facility", "level", "timestamp"}
     for _, spec in lookups:
         needed.update(spec.mapping.values())
     narrow = staged.select(*[c for c in staged.columns if c in needed])
     resolved = lookup_all(narrow, dims, lookups)
-    return resolved.select(*[F.col(f"`{n}`").cast(t).alias(n) for n, t in FACT_COLUMNS])
+    return resolved.select(*[F.col(f"`{n}`").cast(t).alias(n) for n, t in columns])
 
 
 # -- warehouse --------------------------------------------------------------------------
@@ -221,12 +228,22 @@ def warehouse_tables(wh: Warehouse, dims=LOG_DIMENSIONS) -> list[str]:
     return [wh.raw("raw_data"), *[wh.dw(d.name) for d in dims], wh.dw(FACT_TABLE)]
 
 
+def create_dimension_tables(wh: Warehouse, dims: Sequence[Dimension] = LOG_DIMENSIONS) -> None:
+    """Make sure that every dimension table exists and has its default row once."""
+    for dim in dims:
+        table = wh.create_table(wh.dw(dim.name), dimension_schema(dim))
+        if table.where(F.col(dim.key) == -1).isEmpty():
+            append_by_name(default_row(table, dim), wh.dw(dim.name))
+
+
 def load_warehouse(
     clean: DataFrame,
     root: str,
     mode: str = "error",
     raw_db: str = "raw",
     dw_db: str = "dw",
+    create_namespaces: bool = True,
+    create_dimensions: bool = True,
 ) -> DataFrame:
     """Stage clean events, then load the five dimensions, then the fact; return the fact.
 
@@ -234,16 +251,32 @@ def load_warehouse(
     system or object-store URI). ``mode="error"`` fails before writing anything if one of the
     tables exists; ``mode="overwrite"`` replaces them all. Dimensions and fact read the staged
     table, so the source is read once.
+
+    With ``create_namespaces`` or ``create_dimensions`` off, these must have been set up before, in this session
+    or an earlier one, and are kept: members are added to what the dimension tables hold. If one is missing, the
+    load fails and names it before it writes anything.
     """
     spark = clean.sparkSession
     wh = Warehouse(spark, root, raw_db, dw_db)
-    wh.create_namespaces()
+    if not create_namespaces:
+        wh.check_namespaces()
+    if not create_dimensions:
+        wh.check_present([wh.dw(d.name) for d in LOG_DIMENSIONS])
+    if create_namespaces:
+        wh.create_namespaces()
     if mode == "error":
-        wh.check_absent(warehouse_tables(wh))
+        prepared = () if create_dimensions else [wh.dw(d.name) for d in LOG_DIMENSIONS]
+        wh.check_absent([t for t in warehouse_tables(wh) if t not in prepared])
     staged = wh.save(clean, wh.raw("raw_data"), mode)
     dims = {}
+    if not create_dimensions:
+        create_dimension_tables(wh)  # adds default rows that are missing
     for dim in LOG_DIMENSIONS:
-        dims[dim.name] = wh.save(build_dimension(staged, dim), wh.dw(dim.name), mode)
+        name = wh.dw(dim.name)
+        if create_dimensions:
+            dims[dim.name] = wh.save(build_dimension(staged, dim), name, mode)
+        else:
+            dims[dim.name] = append_by_name(missing_members(staged, spark.table(name), dim), name)
     fact = build_fact(staged, dims)
     return wh.save(fact, wh.dw(FACT_TABLE), mode)
 

@@ -10,6 +10,8 @@ folder, with namespaces ``raw`` and ``dw`` in overwrite mode, so they can be re-
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +82,13 @@ def session_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, f"{root.rstrip('/')}/eventstar-warehouse-{app}")
 
 
+def fresh_warehouse(spark: SparkSession, name: str) -> Warehouse:
+    """An empty warehouse of its own, for jobs that must not touch the shared one."""
+    root = scratch_path(spark, name)
+    tag = root.rsplit("-", 1)[-1]
+    return Warehouse(spark, root, raw_db=f"raw_{tag}", dw_db=f"dw_{tag}")
+
+
 def loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """The shared warehouse, loaded from ``data_dir`` once per application."""
     wh = session_warehouse(spark)
@@ -353,6 +362,24 @@ def load_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact
 
 
+def load_prepared_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Namespaces and dimension tables set up first, then a load that creates neither; the fact read back."""
+    wh = fresh_warehouse(spark, "prepared")
+    wh.create_namespaces()
+    logs.create_dimension_tables(wh)
+    return logs.load_warehouse(
+        clean(spark, data_dir), wh.root, raw_db=wh.raw_db, dw_db=wh.dw_db, create_namespaces=False, create_dimensions=False)
+
+
+def purge_expired_logs_job(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-16T00:00:00+00:00") -> DataFrame:
+    """A warehouse of its own, loaded and rid of logs from before ``cutoff``: rows deleted and left per table."""
+    from eventstar.plans.retention import purge_expired
+
+    wh = fresh_warehouse(spark, "purge")
+    logs.load_warehouse(clean(spark, data_dir), wh.root, raw_db=wh.raw_db, dw_db=wh.dw_db)
+    return purge_expired(wh, int(datetime.fromisoformat(cutoff).timestamp() * 1000))
+
+
 def warehouse_namespaces_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create raw and dw under the warehouse root and save log_export through raw."""
     wh = session_warehouse(spark)
@@ -365,6 +392,7 @@ def stage_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean events saved as raw.raw_data and read back."""
     wh = session_warehouse(spark)
     wh.create_namespaces()
+    _LOADED.pop(spark.sparkContext.applicationId, None)  # the dimensions and the fact are of another load now
     return wh.save(clean(spark, data_dir), wh.raw("raw_data"), mode="overwrite")
 
 
@@ -404,9 +432,7 @@ def seed_default_member_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_to_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows appended by name, in reverse column order, to a fresh empty fact table."""
-    root = scratch_path(spark, "append")
-    tag = root.rsplit("-", 1)[-1]
-    wh = Warehouse(spark, root, raw_db=f"raw_{tag}", dw_db=f"dw_{tag}")
+    wh = fresh_warehouse(spark, "append")
     wh.create_namespaces()
     target = wh.dw(logs.FACT_TABLE)
     wh.create_table(target, logs.FACT_SCHEMA)
@@ -519,9 +545,8 @@ def orders_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fresh_star(spark, name):
     from eventstar.plans.incremental import IncrementalStar
 
-    root = scratch_path(spark, name)
-    tag = root.rsplit("-", 1)[-1]
-    return IncrementalStar(spark, root, raw_db=f"raw_{tag}", dw_db=f"dw_{tag}")
+    wh = fresh_warehouse(spark, name)
+    return IncrementalStar(spark, wh.root, wh.raw_db, wh.dw_db)
 
 
 def incremental_load_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventstar.session import qualify
-from eventstar.sources.files import has_data_files
+from eventstar.sources.files import has_data_files, path_exists
 
 MODES = ("error", "overwrite")
 
@@ -22,6 +22,10 @@ class TableExistsError(RuntimeError):
     """A table to be written already exists and the mode is ``error``."""
 
 
+class NotPreparedError(RuntimeError):
+    """A part of the warehouse that a load was told not to create is missing."""
+
+
 class Warehouse:
     """Namespaces ``raw_db`` and ``dw_db`` located at ``root/raw`` and ``root/dw``."""
 
@@ -51,6 +55,14 @@ class Warehouse:
                     f"namespace {namespace} exists at {found}, not at {wanted}"
                 )
 
+    def check_namespaces(self) -> None:
+        """Raise unless both namespaces are there; those that an earlier session made are registered."""
+        folders = {self.raw_db: f"{self.root}/raw", self.dw_db: f"{self.root}/dw"}
+        missing = [n for n, f in folders.items() if self.location_of(n) is None and not path_exists(self.spark, f)]
+        if missing:
+            raise NotPreparedError(f"namespaces that should have been set up are missing: {', '.join(missing)}")
+        self.create_namespaces()
+
     def namespaces(self) -> DataFrame:
         """One row per namespace: name, fully qualified location and number of tables."""
         rows = []
@@ -103,6 +115,12 @@ class Warehouse:
         if present:
             raise TableExistsError(f"tables already exist: {', '.join(present)}")
 
+    def check_present(self, names: Sequence[str]) -> None:
+        """Raise before any write if one of the tables is missing."""
+        missing = [n for n in names if not self.exists(n)]
+        if missing:
+            raise NotPreparedError(f"tables that should have been set up are missing: {', '.join(missing)}")
+
     def save(
         self,
         df: DataFrame,

@@ -2,18 +2,16 @@
 
 import pytest
 
-from eventstar.plans import duckdb_sql, queries
+from eventstar.plans import added_dimensions, duckdb_sql, network_events, queries
 from tests.compare import assert_same_rows, rows_of_duckdb, rows_of_spark
 from tests.conftest import data_dir
 
-JOBS = sorted(
-    name for name in duckdb_sql.ORACLE_SQL if hasattr(queries, f"{name}_job")
-)
+MODULES = (queries, network_events, added_dimensions)
+JOBS = {name: getattr(m, f"{name}_job") for m in MODULES for name in duckdb_sql.ORACLE_SQL if hasattr(m, f"{name}_job")}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, name, scale):
     folder = data_dir(scale)
-    job = getattr(queries, f"{name}_job")
-    assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duckdb(duckdb_sql.ORACLE_SQL[name], folder))
+    assert_same_rows(rows_of_spark(JOBS[name](spark, folder)), rows_of_duckdb(duckdb_sql.ORACLE_SQL[name], folder))
