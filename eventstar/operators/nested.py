@@ -17,10 +17,64 @@ class NoSampleError(ValueError):
 
 
 def is_json_object(column: str | Column) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar, blank or broken)."""
-    col = column if isinstance(column, Column) else F.col(column)
-    kind = F.schema_of_variant(F.try_parse_json(col))
-    return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
+    """True when the text is one JSON object (not an array, scalar, blank or broken)."""
+    array = _as_array(column if isinstance(column, Column) else F.col(column))
+    kind = F.schema_of_variant(F.try_variant_get(array, "$[0]", "variant"))
+    return F.coalesce(_is_one(array) & kind.startswith("OBJECT"), F.lit(False))
+
+
+def _path(name: str) -> str:
+    return "['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
+
+
+#: How numbers, booleans, objects and arrays look when they are read as text.
+_NOT_TEXT = r"^(?:-?[0-9]+(?:[.][0-9]+)?(?:[eE][-+]?[0-9]+)?$|true$|false$|[{\[])"
+
+
+def _strict(parsed: Column, cell: Column, schema: T.StructType, path: str = "$[0]") -> list[Column]:
+    """The fields of a parsed struct, less those texts that are of another JSON type in the cell.
+
+    The parser also reads numbers, booleans, objects and arrays as text. Only texts that look like one of these are
+    looked up in the cell again.
+    """
+    out = []
+    for f in schema.fields:
+        value, at = parsed.getField(f.name), path + _path(f.name)
+        if isinstance(f.dataType, T.StructType):
+            value = F.when(value.isNotNull(), F.struct(*_strict(value, cell, f.dataType, at)))
+        elif isinstance(f.dataType, T.StringType):
+            kind = F.schema_of_variant(F.try_variant_get(cell, at, "variant"))
+            value = F.when(~value.rlike(_NOT_TEXT), value).when(kind == "STRING", value)
+        out.append(value.alias(f.name))
+    return out
+
+
+def with_json(df: DataFrame, schemas: Mapping[str, tuple[str | Column, T.StructType]], keep: Sequence[str | Column] = ()) -> DataFrame:
+    """``keep``, then a struct for each entry of ``schemas`` (name: text and type), read from the text's JSON object.
+
+    Fields that are absent, null or of another JSON type are NULL. All are if the text is not one strict JSON
+    object: single quotes, repeated keys or anything after the object make it broken.
+    """
+    kept = [F.col(c) if isinstance(c, str) else c for c in keep]
+    names = [df.select(c).columns[0] for c in kept]
+    texts = {name: F.col(c) if isinstance(c, str) else c for name, (c, _) in schemas.items()}
+    # Steps of their own, so that each text is parsed and checked once for all of its fields.
+    parsed = df.select(
+        *kept, *[F.from_json(text, schemas[name][1]).alias(f"_{name}") for name, text in texts.items()],
+        *[_as_array(text).alias(f"_json_{name}") for name, text in texts.items()])
+    checked = parsed.select(
+        *names, *[F.when(_is_one(F.col(f"_json_{name}")), F.col(f"_{name}")).alias(f"_{name}") for name in texts], *[f"_json_{name}" for name in texts])
+    return checked.select(*names, *[
+        F.struct(*_strict(F.col(f"_{name}"), F.col(f"_json_{name}"), schema)).alias(name) for name, (_, schema) in schemas.items()])
+
+
+def _as_array(text: Column) -> Column:
+    """The text as the only element of an array. By itself, what follows its first value would be passed over."""
+    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+
+
+def _is_one(array: Column) -> Column:
+    return array.isNotNull() & F.try_variant_get(array, "$[1]", "variant").isNull()
 
 
 def _struct_from_ddl(df: DataFrame, ddl: str) -> T.StructType:
@@ -145,19 +199,15 @@ def parse_json_columns(
     """Replace each JSON text column by its parsed struct, in one projection.
 
     ``schemas`` maps a column to a StructType, or to ``"first"`` / ``"merge"`` to infer it.
-    Unknown fields are dropped; absent, null or mistyped fields are NULL; broken JSON gives
-    NULL fields and a blank cell a NULL struct. No row is dropped. ``keep`` columns pass
-    through first.
+    Unknown fields are dropped; absent, null or mistyped fields are NULL, and so are all
+    fields of a blank or broken cell. No row is dropped. ``keep`` columns pass through first.
     """
     resolved: dict[str, T.StructType] = {}
     for column, schema in schemas.items():
         resolved[column] = (
             infer_json_schema(df, column, schema) if isinstance(schema, str) else schema
         )
-    return df.select(
-        *[F.col(c) for c in keep],
-        *[F.from_json(F.col(c), s).alias(c) for c, s in resolved.items()],
-    )
+    return with_json(df, {c: (c, s) for c, s in resolved.items()}, keep)
 
 
 def flatten_structs(

@@ -395,6 +395,36 @@ held AS (SELECT field_name FROM found WHERE value <> '' GROUP BY 1)
 SELECT field_name, CASE WHEN value = '' THEN -1 ELSE row_number() OVER (PARTITION BY field_name, value = '' ORDER BY value) END, value, events
 FROM found WHERE field_name IN (FROM held)"""
 
+_FEED_DOCS = """feed_docs AS (
+  SELECT topic, "partition", "offset", "timestamp" AS stamp,
+    CASE WHEN json_valid(decode(key)) AND json_type(decode(key)::JSON) = 'OBJECT' THEN decode(key)::JSON END AS k,
+    CASE WHEN json_valid(decode(value)) AND json_type(decode(value)::JSON) = 'OBJECT' THEN decode(value)::JSON END AS p
+  FROM kafka_feed
+)"""
+_FEED_FLAT = (
+    "feed_flat AS (SELECT DISTINCT epoch_ms(stamp) AS CreateTime, \"offset\", CAST(\"partition\" AS BIGINT) AS \"partition\", topic,\n"
+    "  CASE WHEN json_type(k, '$.host') = 'VARCHAR' THEN json_extract_string(k, '$.host') END AS host,\n  "
+    + ", ".join(_field("p", f.name, f.dataType.simpleString()) for f in PAYLOAD_SCHEMA.fields) + "\nFROM feed_docs)"
+)
+RECONCILE_EXPORT_WITH_FEED = f"""WITH {DOCS},
+{FLAT},
+{_FEED_DOCS},
+{_FEED_FLAT},
+exported AS (SELECT DISTINCT {_q(FLAT_NAMES)}, CAST(make_timestamp(CreateTime * 1000) AS DATE) AS day FROM flat
+  WHERE topic <> '' AND "partition" IS NOT NULL AND "offset" IS NOT NULL),
+fed AS (SELECT {_q(FLAT_NAMES)}, CAST(make_timestamp(CreateTime * 1000) AS DATE) AS day FROM feed_flat WHERE topic <> ''),
+days AS (SELECT day FROM exported WHERE day IS NOT NULL INTERSECT SELECT day FROM fed),
+equal AS (SELECT topic, "partition", "offset" FROM (SELECT * FROM exported INTERSECT SELECT * FROM fed)),
+e AS (SELECT topic, "partition", "offset", max(day) AS day FROM exported GROUP BY ALL),
+f AS (SELECT topic, "partition", "offset", max(day) AS day FROM fed GROUP BY ALL),
+records AS (
+  SELECT topic, "partition", "offset", coalesce(f.day, e.day) AS day,
+    CASE WHEN f.topic IS NULL THEN 'only_export' WHEN e.topic IS NULL THEN 'only_feed' ELSE 'differs' END AS status
+  FROM e FULL JOIN f USING (topic, "partition", "offset")
+)
+SELECT * FROM records r WHERE day IN (FROM days) AND NOT EXISTS (
+  SELECT 1 FROM equal q WHERE q.topic = r.topic AND q."partition" = r."partition" AND q."offset" = r."offset")"""
+
 # Oracle SQL by job name.
 ORACLE_SQL = {
     "csv_multiline_scan": CSV_MULTILINE_SCAN,
@@ -455,4 +485,5 @@ ORACLE_SQL = {
     "purge_expired_logs": PURGE_EXPIRED_LOGS,
     "star_by_message_type": STAR_BY_MESSAGE_TYPE,
     "dimensions_from_sparse_fields": DIMENSIONS_FROM_SPARSE_FIELDS,
+    "reconcile_export_with_feed": RECONCILE_EXPORT_WITH_FEED,
 }

@@ -14,6 +14,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventstar.functions.json_schema import EMPTY_PAYLOAD_FIELDS, EXPORT_CELL_SCHEMAS
 from eventstar.functions.network import octets, octets_valid
@@ -39,6 +40,7 @@ from eventstar.operators.nested import (
     leaf_occurrences,
     parse_json_columns,
     schema_rows,
+    with_json,
 )
 from eventstar.functions.text import LEASE_PATTERNS, TEST_MESSAGE_MARKER
 from eventstar.plans import logs, reports
@@ -159,8 +161,8 @@ def find_null_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_json_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaf fields of each export cell's schema, inferred from its first JSON object."""
-    cells = table(spark, data_dir, "log_export")
-    schemas = {c: infer_json_schema(cells, c, "first") for c in ("metadata", "payload")}
+    cells = export_cells(spark, data_dir).select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_at"))
+    schemas = {c: infer_json_schema(cells, c, "first", order="_at") for c in ("metadata", "payload")}
     return spark.createDataFrame(schema_rows(schemas), "column_name string, field_path string, data_type string")
 
 
@@ -455,9 +457,8 @@ def table_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export rows that cleaning drops, with the reason, saved beside staging."""
     cells = export_cells(spark, data_dir)
-    parsed = cells.withColumn(
-        "message", F.from_json("payload", "message string").getField("message")
-    )
+    message = T.StructType([T.StructField("message", T.StringType())])
+    parsed = with_json(cells, {"parsed": ("payload", message)}, keep=cells.columns).select(*cells.columns, "parsed.message")
     rejected = reports.quarantine_reasons(parsed).select("export_file", "metadata", "payload", "reason")
     wh = session_warehouse(spark)
     wh.create_namespaces()
@@ -599,32 +600,29 @@ def streaming_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_current_leases_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current holder of each leased address, maintained from the live feed."""
-    from eventstar.operators.upsert import read_upserted
-    from eventstar.streaming.feed import start_current_leases
+    from eventstar.streaming.feed import current_leases, start_current_leases
 
     path = scratch_path(spark, "current-leases")
     start_current_leases(_feed_stream(spark, data_dir), path, scratch_path(spark, "ckpt")).awaitTermination()
-    return read_upserted(spark, path).select("ip", "mac", "client_name", "opt82", "leased_at")
+    return current_leases(spark, path).rows().select("ip", "mac", "client_name", "opt82", "leased_at")
 
 
 def streaming_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live records dropped by cleaning, with the reason."""
-    from eventstar.operators.upsert import read_upserted
-    from eventstar.streaming.feed import start_quarantine
+    from eventstar.streaming.feed import quarantine, start_quarantine
 
     path = scratch_path(spark, "quarantine")
     start_quarantine(_feed_stream(spark, data_dir), path, scratch_path(spark, "ckpt")).awaitTermination()
-    return read_upserted(spark, path).select("topic", F.col("partition").cast("bigint"), "offset", "reason")
+    return quarantine(spark, path).rows().select("topic", F.col("partition").cast("bigint"), "offset", "reason")
 
 
 def streaming_windowed_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct live records per host in ten-minute broker-time windows."""
-    from eventstar.operators.upsert import read_upserted
-    from eventstar.streaming.feed import start_windowed_counts
+    from eventstar.streaming.feed import windowed_counts, start_windowed_counts
 
     path = scratch_path(spark, "windowed")
     start_windowed_counts(_feed_stream(spark, data_dir), path, scratch_path(spark, "ckpt")).awaitTermination()
-    return read_upserted(spark, path).select("window_start", "host", "events")
+    return windowed_counts(spark, path).rows().select("window_start", "host", "events")
 
 
 def parse_json_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:

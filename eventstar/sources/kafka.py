@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventstar.functions.json_schema import HOST_KEY_TYPE, PAYLOAD_SCHEMA
+from eventstar.operators.nested import is_json_object, with_json
 
 # Columns of a Kafka source DataFrame (key and value are UTF-8 JSON bytes).
 KAFKA_SCHEMA = T.StructType(
@@ -26,8 +27,7 @@ RECORD_ID = ["topic", "partition", "offset"]
 
 def value_is_object(value: str = "value") -> Column:
     """True when the record value is a JSON object; False for tombstones and cut-off text."""
-    parsed = F.try_parse_json(F.col(value).cast("string"))
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    return is_json_object(F.col(value).cast("string"))
 
 
 def flat_feed_events(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -37,15 +37,17 @@ def flat_feed_events(records: DataFrame, keep: list[str] | None = None) -> DataF
     JSON (NULL if the key is NULL or not JSON); payload fields come from the value JSON with the
     stated payload schema, NULL when the value is NULL or broken.
     """
-    key = F.from_json(F.col("key").cast("string"), HOST_KEY_TYPE)
-    payload = F.from_json(F.col("value").cast("string"), PAYLOAD_SCHEMA)
-    extra = [F.col(c) for c in (keep or [])]
-    return records.select(
-        *extra,
+    parsed = with_json(
+        records,
+        {"_key": (F.col("key").cast("string"), HOST_KEY_TYPE), "_payload": (F.col("value").cast("string"), PAYLOAD_SCHEMA)},
+        keep=[*(keep or []), *(c for c in ("timestamp", "offset", "partition", "topic") if c not in (keep or []))],
+    )
+    return parsed.select(
+        *(keep or []),
         F.unix_millis(F.col("timestamp")).alias("CreateTime"),
         F.col("offset").cast("bigint").alias("offset"),
         F.col("partition").cast("bigint").alias("partition"),
         F.col("topic"),
-        key.getField("host").alias("host"),
-        *[payload.getField(f.name).alias(f.name) for f in PAYLOAD_SCHEMA.fields],
+        "_key.host",
+        *[f"_payload.{f.name}" for f in PAYLOAD_SCHEMA.fields],
     )

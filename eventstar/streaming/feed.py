@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventstar.functions.text import TEST_MESSAGE_MARKER
-from eventstar.operators.upsert import upsert
+from eventstar.operators.keyed_log import KeyedLog
 from eventstar.plans import logs, reports
 from eventstar.plans.incremental import IncrementalStar
-from eventstar.sources.files import path_exists
 from eventstar.sources.kafka import KAFKA_SCHEMA, RECORD_ID, flat_feed_events, value_is_object
 
 
@@ -47,6 +46,10 @@ def _stream_id(spark: SparkSession, checkpoint: str) -> str:
     return spark.read.json(f"{checkpoint.rstrip('/')}/metadata").first()["id"]
 
 
+def _batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    return f"stream-{_stream_id(spark, checkpoint)}-{batch_id:012d}"
+
+
 def start_ingest(
     records: DataFrame, star: IncrementalStar, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -58,7 +61,7 @@ def start_ingest(
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        name = f"stream-{_stream_id(star.spark, checkpoint)}-{batch_id:012d}"
+        name = _batch_name(star.spark, checkpoint, batch_id)
         clean = logs.clean_events(flat_feed_events(batch.dropDuplicates(RECORD_ID)))
         staging = star.wh.raw("raw_data")
         if star.wh.exists(staging):
@@ -70,42 +73,34 @@ def start_ingest(
 
 
 def start_current_leases(records: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the latest lease per leased address in the folder ``path``, upserting by ip.
+    """Maintain the latest lease per leased address in the folder ``path``.
 
     The latest lease is a max over (CreateTime, offset, topic, partition), so repeated and
     late records do not change the result.
     """
 
+    log = current_leases(records.sparkSession, path)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        clean = logs.clean_events(flat_feed_events(batch))
-        fresh = _latest(_lease_candidates(clean))
-        if not fresh.take(1):
-            return
-        if path_exists(batch.sparkSession, path):
-            old = batch.sparkSession.read.parquet(path).drop("_bucket")
-            touched = fresh.select("ip")
-            candidates = old.join(touched, "ip", "left_semi").unionByName(fresh)
-            fresh = _latest(candidates)
-        upsert(fresh, path, ["ip"])
+        log.add(_lease_candidates(logs.clean_events(flat_feed_events(batch))), _batch_name(batch.sparkSession, checkpoint, batch_id))
 
     return _run(records.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
+def current_leases(spark: SparkSession, path: str) -> KeyedLog:
+    """What :func:`start_current_leases` keeps: the latest lease of each address."""
+    return KeyedLog(spark, path, ["ip"], ["leased_at", "offset", "topic", "partition"])
+
+
 def _lease_candidates(clean: DataFrame) -> DataFrame:
     return reports.lease_events(clean).select(
         "ip", "mac", "client_name", "opt82", F.col("CreateTime").alias("leased_at"), "offset", "topic", "partition"
     )
 
 
-def _latest(candidates: DataFrame) -> DataFrame:
-    best = candidates.groupBy("ip").agg(
-        F.max(F.struct("leased_at", "offset", "topic", "partition", "mac", "client_name", "opt82")).alias("_l")
-    )
-    return best.select("ip", "_l.mac", "_l.client_name", "_l.opt82", "_l.leased_at", "_l.offset", "_l.topic", "_l.partition")
-
-
 def start_quarantine(records: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Divert records that cleaning drops, with the reason, into the folder ``path``."""
+    log = quarantine(records.sparkSession, path)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         flat = flat_feed_events(batch, keep=["value"])
@@ -119,16 +114,21 @@ def start_quarantine(records: DataFrame, path: str, checkpoint: str, available_n
             .where(F.col("reason").isNotNull())
             .dropDuplicates(RECORD_ID)
         )
-        upsert(rejected, path, RECORD_ID)
+        log.add(rejected, _batch_name(batch.sparkSession, checkpoint, batch_id))
 
     return _run(records.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
+def quarantine(spark: SparkSession, path: str) -> KeyedLog:
+    """What :func:`start_quarantine` keeps: one row per record."""
+    return KeyedLog(spark, path, RECORD_ID, [])
+
+
 def start_windowed_counts(
     records: DataFrame, path: str, checkpoint: str, window: str = "10 minutes", delay: str = "1 hour",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Distinct records per host in tumbling broker-time windows, upserted into ``path``.
+    """Distinct records per host in tumbling broker-time windows, kept in ``path``.
 
     A watermark of ``delay`` bounds the state: records up to that far behind the latest seen
     timestamp still count; repeated deliveries within it are dropped.
@@ -143,7 +143,14 @@ def start_windowed_counts(
         .agg(F.count(F.lit(1)).alias("events"))
     )
 
+    log = windowed_counts(records.sparkSession, path)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, path, ["window_start", "host"])
+        log.add(batch, _batch_name(batch.sparkSession, checkpoint, batch_id))
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint, available_now)
+
+
+def windowed_counts(spark: SparkSession, path: str) -> KeyedLog:
+    """What :func:`start_windowed_counts` keeps. A window's count only grows, so the greatest is the latest."""
+    return KeyedLog(spark, path, ["window_start", "host"], ["events"])

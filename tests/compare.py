@@ -26,6 +26,8 @@ def _norm(v):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     return v
 
 

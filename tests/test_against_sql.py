@@ -2,11 +2,11 @@
 
 import pytest
 
-from eventstar.plans import added_dimensions, duckdb_sql, network_events, queries
+from eventstar.plans import added_dimensions, duckdb_sql, network_events, queries, reconcile
 from tests.compare import assert_same_rows, rows_of_duckdb, rows_of_spark
 from tests.conftest import data_dir
 
-MODULES = (queries, network_events, added_dimensions)
+MODULES = (queries, network_events, added_dimensions, reconcile)
 JOBS = {name: getattr(m, f"{name}_job") for m in MODULES for name in duckdb_sql.ORACLE_SQL if hasattr(m, f"{name}_job")}
 
 

@@ -14,11 +14,11 @@ from eventstar.functions.json_schema import EXPORT_CELL_SCHEMAS
 from eventstar.operators.cleaning import drop_columns, exclude_substring
 from eventstar.operators.dimensions import build_dimension
 from eventstar.operators.graph import connected_components
+from eventstar.operators.keyed_log import KeyedLog
 from eventstar.operators.keys import dense_keys, hash_keys, row_number_keys
 from eventstar.operators.nested import NoSampleError, flatten_structs, infer_json_schema, parse_json_columns
 from eventstar.operators.sequences import integer_gaps, runs
-from eventstar.operators.upsert import read_upserted, upsert
-from eventstar.plans import logs
+from eventstar.plans import logs, queries
 from eventstar.sources.csv_export import read_export_csv
 from eventstar.sources.warehouse import TableExistsError, append_by_name
 
@@ -255,12 +255,45 @@ def test_runs_and_gaps_match_brute_force(spark):
     assert gaps == [("t", 3, 4, 2), ("t", 6, 8, 3)]
 
 
-def test_upsert_is_idempotent(spark):
-    path = tempfile.mkdtemp(prefix="run-") + "/t"
-    batch = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
-    upsert(batch, path, ["k"])
-    upsert(spark.createDataFrame([("a", 5), (None, 6)], "k string, v int"), path, ["k"])
-    upsert(spark.createDataFrame([("a", 5), (None, 6)], "k string, v int"), path, ["k"])
-    assert sorted(read_upserted(spark, path).collect(), key=str) == sorted(
-        [Row(k="a", v=5), Row(k="b", v=2), Row(k=None, v=6)], key=str
-    )
+def test_keyed_log_keeps_the_latest_rows_through_stops(spark, tmp_path):
+    """Batches are repeated, stopped before a compaction ends, and compared with a dictionary."""
+    log = KeyedLog(spark, str(tmp_path / "log"), ["k"], ["at"], compact_after=3)
+    rng, latest = random.Random(2), {}
+    for n in range(8):
+        rows = [(rng.choice([None, *range(20)]), 100 * n + i, f"v{n}-{i}") for i in range(6)]
+        latest |= {k: (at, v) for k, at, v in rows}
+        before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet") if f"generation-{log._generation() + 1}" not in str(p)}
+        for _ in range(2 if n % 3 == 0 else 1):
+            log.add(spark.createDataFrame(rows, "k int, at long, v string"), f"batch-{n}")
+        kept = {p: p.stat().st_mtime_ns for p in before if p.exists()}
+        assert kept == before, "a batch rewrote an older file"
+        # What a stop during a compaction leaves behind: a generation that was not declared complete.
+        log.rows().limit(1).write.mode("overwrite").parquet(log._folder(log._generation() + 1) + "/start")
+        assert {r.k: (r.at, r.v) for r in log.rows().collect()} == latest
+    assert log._generation() > 1 and log.superseded()
+
+def test_kept_and_rejected_cells_add_up(spark, tmp_path):
+    """Cells that are not strict JSON, or hold other types than text, are made up for the test."""
+    payloads = [
+        '{"message": "up"}', '{"message": 5}', '{"message": "5"}', '{"message": {"a": 1}}', "{'message': 'up'}", '{"message": "a", "message": "b"}',
+        '{"message": "up"} more', '{"message": "up"}{"message": "up"}', ' {"message": "true"}\n', '["message"]', "", None, '{"message": "a test message"}',
+    ]
+    table = spark.createDataFrame([("f.csv", "{}", p) for p in payloads], "export_file string, metadata string, payload string")
+    table.write.parquet(str(tmp_path / "log_export.parquet"))
+    kept = queries.flat_events(spark, str(tmp_path)).where("message IS NOT NULL AND NOT contains(message, 'test message')")
+    assert sorted(r.message for r in kept.collect()) == ["5", "true", "up"]
+    rejected = queries.quarantine_rejected_rows_job(spark, str(tmp_path))
+    reasons = {r.payload: r.reason for r in rejected.collect()}
+    assert rejected.count() == len(payloads) - 3
+    assert reasons['{"message": 5}'] == "null_message" and reasons["{'message': 'up'}"] == "broken_payload"
+
+
+def test_first_cell_is_taken_in_table_order(spark, tmp_path):
+    folder = tmp_path / "log_export.parquet"
+    for n, rows in enumerate([["", '{"a": 1}'], ['{"b": 1}'] * 500]):  # larger files are read first
+        cells = spark.createDataFrame([("f", c, c) for c in rows], "export_file string, metadata string, payload string")
+        cells.coalesce(1).write.parquet(str(tmp_path / f"part{n}"))
+        (part,) = (tmp_path / f"part{n}").glob("*.parquet")
+        folder.mkdir(exist_ok=True)
+        (folder / f"{n}.parquet").hardlink_to(part)
+    assert {r.field_path for r in queries.infer_json_schema_job(spark, str(tmp_path)).collect()} == {"a"}

@@ -8,7 +8,7 @@ import pytest
 
 from eventstar.operators.graph import connected_components
 from eventstar.session import qualify
-from eventstar.sources.csv_export import read_export_csv
+from eventstar.sources.csv_export import read_by_header, read_export_csv
 from tests.conftest import data_dir
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -73,6 +73,17 @@ def test_export_files_keep_their_names_and_need_their_header(spark, tmp_path):
         read_export_csv(spark, str(tmp_path)).collect()
 
 
+def test_columns_are_found_by_header_name(spark, tmp_path):
+    (tmp_path / "day").mkdir()
+    (tmp_path / "a.csv").write_text('metadata,payload\n"1","2"\n"","x,\ny ""z"""\n')
+    (tmp_path / "day" / "b c.csv").write_text('payload,"exporter, version",metadata\n"4","k","3"\n')
+    rows = sorted(map(tuple, read_by_header(spark, str(tmp_path)).collect()))
+    assert rows == [("a.csv", "", 'x,\ny "z"'), ("a.csv", "1", "2"), ("day/b c.csv", "3", "4")]
+    (tmp_path / "day" / "bad.csv").write_text("payload,meta\n1,2\n")
+    with pytest.raises(ValueError, match="day/bad.csv.*metadata"):
+        read_by_header(spark, str(tmp_path))
+
+
 def test_long_chains_converge(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 900), (None, 5)], "src long, dst long")
     got = {r.node: r.component for r in connected_components(edges).collect()}

@@ -6,7 +6,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from eventstar.operators.upsert import read_upserted
 from eventstar.plans import logs, reports
 from eventstar.plans.incremental import IncrementalStar
 from eventstar.sources.kafka import RECORD_ID, flat_feed_events
@@ -53,7 +52,7 @@ def test_windowed_counts(spark, feed_parts):
         F.from_json(F.col("key").cast("string"), "host string").getField("host").alias("host"),
     )
     expected = hosts.groupBy("window_start", "host").agg(F.count(F.lit(1)).alias("events"))
-    assert_same_rows(rows_of_spark(read_upserted(spark, out).select(*expected.columns)), rows_of_spark(expected))
+    assert_same_rows(rows_of_spark(feed.windowed_counts(spark, out).rows().select(*expected.columns)), rows_of_spark(expected))
 
 
 def test_current_leases(spark, feed_parts):
@@ -61,7 +60,7 @@ def test_current_leases(spark, feed_parts):
     out = tempfile.mkdtemp(prefix="run-") + "/l"
     stream_twice(spark, split, files, lambda s, c: feed.start_current_leases(s, out, c))
     expected = reports.current_lease_by_ip(logs.clean_events(distinct_flat(records)))
-    got = read_upserted(spark, out).select(*expected.columns)
+    got = feed.current_leases(spark, out).rows().select(*expected.columns)
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected))
 
 
@@ -72,7 +71,7 @@ def test_quarantine(spark, feed_parts):
     flat = distinct_flat(records)
     kept = logs.clean_events(flat).select(*RECORD_ID)
     dropped = flat.select(*RECORD_ID).join(kept, RECORD_ID, "left_anti")
-    got = read_upserted(spark, out).select(*RECORD_ID)
+    got = feed.quarantine(spark, out).rows().select(*RECORD_ID)
     assert_same_rows(rows_of_spark(got), rows_of_spark(dropped.select(F.col("topic"), F.col("partition").cast("int"), "offset")))
 
 
