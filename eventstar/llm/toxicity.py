@@ -11,7 +11,8 @@ what a margin means is calibrated on labelled documents that the dictionaries we
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -28,6 +29,9 @@ from eventstar.session import scratch_path
 WINDOW = 16
 BEGINNING = 4
 MIN_MATCH = 6
+#: Words whose codes a worker keeps at hand, and documents whose terms it counts at once.
+CACHED_WORDS = 50_000
+COUNTED = 200
 #: ASCII signs other than letters and digits separate words here.
 _SEPARATE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 #: Runs of letters: in scripts that write short words without spaces, longer words without spaces, and others.
@@ -60,7 +64,6 @@ def marked(words: list[str], marks: frozenset[str]) -> list[str]:
     return [short[w] for w in words]
 
 
-@lru_cache(maxsize=200_000)
 def _code(term: str) -> bytes:
     return xxhash.xxh64_digest(term.encode())
 
@@ -73,12 +76,13 @@ def train(samples: list[bytes], size: int = 4096) -> bytes:
     except (zstandard.ZstdError, ValueError):
         content = b""
     missing = dict.fromkeys(s[k : k + 8] for s in samples for k in range(0, len(s), 8))
-    return b"".join(c for c in missing if c not in content)[: 2 * size] + content
+    return b"".join(c for c in missing if c not in content) + content
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    reach = (len(content) + 16 + 8 * WINDOW).bit_length()
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY2, min_match=MIN_MATCH, window_log=15, hash_log=14, chain_log=14, search_log=4,
+        strategy=zstandard.STRATEGY_LAZY2, min_match=MIN_MATCH, window_log=max(15, reach), hash_log=14, chain_log=14, search_log=4,
         target_length=8, write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
     )
     # The compressor does not look for matches in the last bytes of a dictionary.
@@ -105,7 +109,7 @@ def _coder(known: Dictionaries) -> Callable[[str], tuple[bytes, bool]]:
     content = known.toxic
     pieces = {content[k : k + MIN_MATCH] for k in range(len(content) - MIN_MATCH + 1)}
 
-    @lru_cache(maxsize=200_000)
+    @lru_cache(maxsize=CACHED_WORDS)
     def code(word: str) -> tuple[bytes, bool]:
         c = _code(marked([word], known.marks)[0])
         return c, any(c[k : k + MIN_MATCH] in pieces for k in range(len(c) - MIN_MATCH + 1))
@@ -184,13 +188,19 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, least_sha
     docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic", trains.alias("trains")).write.parquet(path)
     rows = spark.read.parquet(path)
 
-    def distinct(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(dict.fromkeys(b for w in set(terms(t)) for b in beginnings(w))) for t in texts])
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Documents of each kind that have a term or beginning, added up for a few documents at a time."""
+        for rows in batches:
+            for k in range(0, len(rows), COUNTED):
+                seen: tuple[Counter[str], Counter[str]] = Counter(), Counter()
+                for toxic, text in zip(rows["toxic"][k : k + COUNTED], rows["text"][k : k + COUNTED], strict=True):
+                    seen[int(toxic)].update({b for w in set(terms(text)) for b in beginnings(w)})
+                every = list(seen[0].keys() | seen[1].keys())
+                yield pd.DataFrame({"term": every, "0": [seen[0][w] for w in every], "1": [seen[1][w] for w in every]})
 
     training = rows.where("trains").select("toxic", "text")
     n = {r["toxic"]: r["count"] for r in training.groupBy("toxic").count().collect()}
-    counts = training.select("toxic", F.explode(F.pandas_udf(distinct, "array<string>")("text")).alias("term")).groupBy("term").agg(
-        F.sum(1 - F.col("toxic")).alias("0"), F.sum("toxic").alias("1"))
+    counts = training.mapInPandas(count, "term string, `0` long, `1` long").groupBy("term").agg(F.sum("0").alias("0"), F.sum("1").alias("1"))
 
     def apart(kind: int) -> Column:
         own, others = n.get(kind, 0), n.get(1 - kind, 0)
