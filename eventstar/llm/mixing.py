@@ -1,8 +1,9 @@
 """Mix sources to target weights, in blocks of words apportioned by the Sainte-Laguë method.
 
 Documents are dealt to shards by a seeded hash of their ids, so a large source is spread over all
-shards. In each shard, blocks of equal size go one by one to the source with the highest quotient
-``target / (2 * blocks so far + 1)``. A source then takes its blocks from its documents of the
+shards. Blocks of equal size go one by one to the source with the highest quotient
+``target / (2 * blocks so far + 1)``, and each source's blocks to its shards in the same way, by the words
+that it has there. A source then takes its blocks from its documents of the
 shard in seeded order, beginning anew when they are used up.
 """
 
@@ -47,6 +48,17 @@ def apportion(votes: np.ndarray, seats: int) -> np.ndarray:
     return won
 
 
+def spread(cells: np.ndarray, blocks: int, block_words: int) -> np.ndarray:
+    """Words of a source's blocks that each shard gives, by how many the source has there.
+
+    No shard gives more than three times what it has; what is above comes from the first shards with room.
+    """
+    most = MOST_COPIES * cells
+    quota = np.minimum(apportion(cells, blocks) * block_words, most)
+    room = most - quota
+    return quota + np.clip(blocks * block_words - quota.sum() - (np.cumsum(room) - room), 0, room)
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """``source, source_size, target`` from ``source, source_size``.
 
@@ -73,7 +85,7 @@ def mix(docs: DataFrame, seed: int = 1, block_words: int = 32, shard_words: int
 
     ``size`` counts words (null: 0), ``taken`` those that the mix takes from the row, repeats
     counted: whole copies, then a beginning. Never over three times its size. The result depends
-    on the rows and the parameters alone. A column named ``mix`` in ``docs`` is replaced.
+    on the rows and the parameters alone. If ``docs`` has a column ``mix``, the new one is ``mix_1``.
     """
     spark = docs.sparkSession
     slot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(_SLOTS))
@@ -84,18 +96,23 @@ def mix(docs: DataFrame, seed: int = 1, block_words: int = 32, shard_words: int
     shards = min(_SLOTS, 1 << max(0, math.ceil(math.log2(max(total, 1) / shard_words))))
     targets = source_targets(slots.groupBy("source").agg(F.sum("words").alias("source_size")))
     cells = slots.groupBy("source", F.pmod("slot", F.lit(shards)).alias("shard")).agg(F.sum("words").alias("cell"))
-    votes = F.when(F.col("source_size") > 0, F.col("target") * F.col("cell") / F.col("source_size")).otherwise(0.0)
-    known = targets.select(F.col("source").alias("of"), "source_size", "target")
-    cells = cells.join(known, F.col("source").eqNullSafe(F.col("of"))).select("source", "shard", "cell", "source_size", "target", votes.alias("votes"))
 
-    def share(rows: pd.DataFrame) -> pd.DataFrame:
+    def blocks(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("source", na_position="last")
-        won = apportion(rows["votes"].to_numpy(), round(rows["votes"].sum() / block_words))
-        return rows.assign(quota=np.minimum(won * block_words, MOST_COPIES * rows["cell"]))
+        return rows.assign(blocks=apportion(rows["target"].to_numpy(), round(rows["target"].sum() / block_words)))
+
+    schema = "source string, source_size bigint, target double, blocks bigint"
+    targets = targets.withColumn("source", F.col("source").cast("string")).groupBy().applyInPandas(blocks, schema)  # a row per source
+    known = targets.withColumnRenamed("source", "of")
+    cells = cells.join(known, F.col("source").cast("string").eqNullSafe(F.col("of"))).select("of", "shard", "cell", "source_size", "target", "blocks")
+
+    def share(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("shard")
+        return rows.assign(quota=spread(rows["cell"].to_numpy(), int(rows["blocks"].iloc[0]), block_words))
 
-    schema = "source string, shard bigint, cell bigint, source_size bigint, target double, votes double, quota bigint"
-    quotas = cells.withColumn("source", F.col("source").cast("string")).groupBy("shard").applyInPandas(share, schema)
-    quotas = quotas.select(F.struct("source", "shard").alias("in"), "cell", "quota", "source_size", "target")
+    schema = "of string, shard bigint, cell bigint, source_size bigint, target double, blocks bigint, quota bigint"
+    quotas = cells.groupBy("of").applyInPandas(share, schema)  # a row per shard
+    quotas = quotas.select(F.struct(F.col("of").alias("source"), "shard").alias("in"), "cell", "quota", "source_size", "target")
 
     names = [free_name(docs, n) for n in ("_size", "_cell", "_turn")]
     size, cell, turn = names
@@ -111,7 +128,7 @@ def mix(docs: DataFrame, seed: int = 1, block_words: int = 32, shard_words: int
         F.col(f"d.{size}").alias("size"), F.col("q.source_size").alias("source_size"), F.col("q.target").alias("target"),
         (whole * F.col(f"d.{size}") + part).cast("bigint").alias("taken"),
     )
-    return joined.select(*[F.col(f"d.`{c}`") for c in docs.columns if c.lower() != "mix"], result.alias("mix"))
+    return joined.select(*[F.col(f"d.`{c}`") for c in docs.columns], result.alias(free_name(docs, "mix")))
 
 
 def _first_words(text: str, n: int) -> str:
@@ -132,11 +149,12 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
 
     All columns stay; ``n_chars``, if there is one, follows the text. What has no word drops out.
     """
-    mixed = mix(docs, **options).where("mix.taken > 0")
+    new = free_name(docs, "mix")
+    mixed = mix(docs, **options).where(f"{new}.taken > 0")
     count, words = free_name(mixed, "_copy"), free_name(mixed, "_words")
-    copies = mixed.withColumn(count, F.explode(F.expr("sequence(1, ceil(mix.taken / mix.size))")))
-    copies = copies.withColumn(words, F.least(F.col("mix.size"), F.col("mix.taken") - (F.col(count) - 1) * F.col("mix.size")).cast("int"))
-    result = copies.withColumn("text", F.when(F.col(words) == F.col("mix.size"), F.col("text")).otherwise(_first("text", words)))
+    copies = mixed.withColumn(count, F.explode(F.expr(f"sequence(1, ceil({new}.taken / {new}.size))")))
+    copies = copies.withColumn(words, F.least(F.col(f"{new}.size"), F.col(f"{new}.taken") - (F.col(count) - 1) * F.col(f"{new}.size")).cast("int"))
+    result = copies.withColumn("text", F.when(F.col(words) == F.col(f"{new}.size"), F.col("text")).otherwise(_first("text", words)))
     if "n_chars" in docs.columns:
         result = result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return result.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "mix"])
+    return result.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventstar.session import scratch_path
+from eventstar.session import qualify, scratch_path
 
 INDEX = "file string, offset bigint, length bigint, page_id bigint, url string, digest string"
 RECORDS = "page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint, payload binary"
@@ -29,7 +29,13 @@ _READ = 1 << 23
 
 
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^file:/*", "/", uri))
+    """The store of a URI. Hadoop has other names for some stores."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/*", "/", uri)))
+
+
+def record_id(page_id: int | None, digest: str) -> str:
+    """The same for the same page and payload, so that a revisit can name the record that it stands for."""
+    return f"<urn:uuid:{uuid.uuid4() if page_id is None else uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {digest}')}>"
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
@@ -39,7 +45,8 @@ def record(page_id: int | None, url: str | None, payload: bytes, digest: str, re
     block += b"" if revisit else payload
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+        "WARC-Record-ID": record_id(page_id, digest),
+        "WARC-Refers-To": record_id(refers_to, digest) if revisit else None,
         "WARC-Date": date,
         "WARC-Target-URI": None if url is None else re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url),
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
@@ -83,7 +90,13 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
     large = rows.where(F.octet_length("html") >= REVISIT_BYTES)
     kept = large.groupBy("digest").agg(F.max("page_id").alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1").select("digest", "kept")
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept"))
-    rows = rows.join(kept, "digest", "left").select("page_id", "url", "html", "digest", refers_to.alias("refers_to"))
+    # Small payloads, such as those of all empty pages, have no one to refer to; their ids spread them.
+    ids = [F.col("page_id").cast("string"), F.col("digest")]
+    asks = F.when(F.octet_length("html") >= REVISIT_BYTES, F.col("digest")).otherwise(F.concat_ws(" ", *ids))
+    kept = kept.withColumnRenamed("digest", "asked")
+    # Ids go to Python as text: next to a null, whole numbers would become inexact.
+    rows = rows.withColumn("asked", asks).join(kept, "asked", "left").select(
+        ids[0].alias("page_id"), "url", "html", "digest", refers_to.cast("string").alias("refers_to"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, top = _open_folder(folder)
@@ -97,11 +110,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
                         out.close()
                     name, offset = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(f"{top}/{name}", compression=None)
-                data = record(None if page_id is None else int(page_id), url, html.encode(), digest, None if refers is None else int(refers), date)
+                page_id = None if page_id is None else int(page_id)
+                data = record(page_id, url, html.encode(), digest, None if refers is None else int(refers), date)
                 out.write(data)
                 index.append((name, offset, len(data), page_id, url, digest))
                 offset += len(data)
-            yield pd.DataFrame(index, columns=[x.split()[0] for x in INDEX.split(", ")])
+            yield pd.DataFrame(index, columns=[x.split()[0] for x in INDEX.split(", ")], dtype=object)
         if out is not None:
             out.close()
 
@@ -147,4 +161,4 @@ def _frame(records: list[dict]) -> pd.DataFrame:
 
 def archive_folder(pages: DataFrame) -> str:
     """A new folder for archives under the shared checkpoint folder."""
-    return scratch_path(pages.sparkSession, "warc")
+    return qualify(pages.sparkSession, scratch_path(pages.sparkSession, "warc"))

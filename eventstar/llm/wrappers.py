@@ -133,23 +133,25 @@ def merge(a: list[str], b: list[str]) -> list[str]:
     return out
 
 
+_ARTICLE = re.compile(r"<(article|main)\b")
+
+
 @lru_cache(maxsize=2000)
-def compiled(wrapper: str) -> tuple[regex.Pattern, list[int]]:
-    """The expression of a wrapper, and the numbers of its content slots."""
+def compiled(wrapper: str) -> tuple[regex.Pattern, tuple[list[int], list[int]]]:
+    """The expression of a wrapper, and the numbers of its content slots: those outside an article, and those in one."""
     items = wrapper.split()
     shown = {"{": "(?:", "}": ")+", "[": "(?:", "]": ")?", "#": "(#)"}
     pattern = "".join(shown.get(x) or regex.escape(x) for x in items)
-    has_article = any(re.match(r"<(article|main)\b", x) for x in items)
     open_: list[str] = []
-    slots, slot = [], 0
+    slots, slot = ([], []), 0
     for x in items:
         if x == "#":
             slot += 1
             inside = [k for k, t in enumerate(open_) if t.split(".")[0] in ("article", "main")]
             near = open_[inside[-1] + 1 :] if inside else open_
             aside = any(t.split(".")[0] in ASIDE or _ASIDE_NAMES.search(t.partition(".")[2]) for t in open_) or not inside and any(t.split(".")[0] == "header" for t in near)
-            if not aside and (inside or not has_article):
-                slots.append(slot)
+            if not aside:
+                slots[bool(inside)].append(slot)
         elif x.startswith("</"):
             names = [t.split(".")[0] for t in open_]
             if x[2:-1] in names:
@@ -171,7 +173,10 @@ def extract(page: str | None, wrapper: str | None) -> str:
         pattern, slots = compiled(" ".join(fold(items)))
         match = pattern.fullmatch(stream)
     number = {m.start(): k for k, m in enumerate(re.finditer("#", stream))}
-    return " ".join(texts[k] for k in sorted(number[at] for s in slots for at in match.starts(s)))
+    # Hosts can have pages with and without an article, whose texts may share slots; each page goes by its own elements.
+    outside, inside = slots
+    chosen = inside if _ARTICLE.search(stream) else outside + inside
+    return " ".join(texts[k] for k in sorted(number[at] for s in chosen for at in match.starts(s)))
 
 
 def host_wrappers(pages: DataFrame, parts: int = 16) -> DataFrame:

@@ -144,14 +144,14 @@ def test_apportionment_follows_the_highest_quotients():
 
 def test_mix_comes_near_its_targets(spark, odd):
     docs = documents(spark, [prose(i, 20 + 7 * (i % 40)) for i in range(300)])
-    rows = [(r.doc_id, r.source, r.mix) for r in mixing.mix(docs).collect()]
+    rows = [(r.doc_id, r.source, r.mix_1) for r in mixing.mix(docs).collect()]
     by = Counter()
     for _, source, m in rows:
         by[source] += m.taken
         assert m.taken <= 3 * m.size
     assert all(abs(by[s] - m.target) <= 32 for _, s, m in rows)
     assert sum({s: m.target for _, s, m in rows}.values()) == pytest.approx(sum(m.size for *_, m in rows))
-    assert sorted(map(str, rows)) == sorted(map(str, [(r.doc_id, r.source, r.mix) for r in mixing.mix(docs.repartition(5)).collect()]))
+    assert sorted(map(str, rows)) == sorted(map(str, [(r.doc_id, r.source, r.mix_1) for r in mixing.mix(docs.repartition(5)).collect()]))
     texts = mixing.mixed_texts(docs.drop("mix"))
     assert sum(len(r.text.split()) for r in texts.collect()) == sum(by.values())
     assert mixing.mix(odd).count() == odd.count()
@@ -270,3 +270,31 @@ def test_archives_give_back_their_payloads(spark, tmp_path):
         assert r.payload is None if r.record_type == "revisit" else bytes(r.payload) == html
     some = warc.read_records(index.where("page_id = 3"), str(tmp_path / "w")).collect()
     assert [bytes(r.payload) for r in some] == [b"short"]
+
+
+def test_thin_sources_get_their_share_of_many_shards(spark):
+    rows = [(i, "word " * 6, "thin") for i in range(100)] + [(1000 + i, "word " * 300, "thick") for i in range(400)]
+    docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, source string, mix int")
+    taken = mixing.mix(docs, shard_words=2000).groupBy("source").agg({"mix_1.taken": "sum", "mix_1.target": "max"}).collect()
+    for _, words, target in [tuple(r) if r[1] == int(r[1]) else (r[0], r[2], r[1]) for r in taken]:
+        assert abs(words - target) <= 32
+    assert mixing.mixed_texts(docs).columns == docs.columns
+
+
+def test_large_page_ids_are_kept_in_archives(spark, tmp_path):
+    first = (1 << 60) + 1
+    rows = [(first + k, None, "x" * 1000) for k in range(3)] + [(None, None, ""), (5, None, "")]
+    index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "w"))
+    found = {(r.page_id, r.record_type, r.refers_to) for r in warc.read_records(index, str(tmp_path / "w")).collect()}
+    assert found == {(first, "revisit", first + 2), (first + 1, "revisit", first + 2), (first + 2, "response", None), (None, "response", None), (5, "response", None)}
+
+
+def test_pages_with_and_without_an_article_share_a_host(spark):
+    def page(n, article):
+        text = f"<h1>Title {n}</h1><p>{prose(n, 30)}</p>"
+        inner = f"<article>{text}</article><p>Other news</p>" if article else f"<div class='text'>{text}</div>"
+        return f"<html><body><nav><a>Menu</a></nav>{inner}<footer>End</footer></body></html>"
+
+    rows = [(n, "http://one.example/", page(n, n % 2)) for n in range(8)]
+    got = wrappers.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {n: f"Title {n} {prose(n, 30)}" for n in range(8)}
