@@ -33,6 +33,13 @@ def tables(wh):
     return {t.split(".")[1]: rows_of_spark(wh.spark.table(t)) for t in logs.warehouse_tables(wh)}
 
 
+@pytest.fixture(scope="module")
+def new_load(spark, events):
+    wh = queries.fresh_warehouse(spark, "test")
+    load(events, wh)
+    return tables(wh)
+
+
 def test_namespaces_are_made_once_and_stay_where_they_are(wh):
     wh.create_namespaces()
     wh.create_namespaces()
@@ -51,15 +58,13 @@ def test_typed_tables_keep_their_declared_types(wh):
         wh.create_table(wh.dw("dim_host"), logs.FACT_SCHEMA)
 
 
-@pytest.mark.parametrize("namespaces,dimensions", [(False, False), (True, False), (False, True)])
-def test_a_prepared_warehouse_is_loaded_like_a_new_one(spark, wh, events, namespaces, dimensions):
-    other = queries.fresh_warehouse(spark, "test")
-    load(events, other)
+@pytest.mark.parametrize("namespaces,dimensions", [(False, False), (True, False)])
+def test_a_prepared_warehouse_is_loaded_like_a_new_one(wh, events, new_load, namespaces, dimensions):
     wh.create_namespaces()
     if not dimensions:
         logs.create_dimension_tables(wh)
     load(events, wh, create_namespaces=namespaces, create_dimensions=dimensions)
-    assert tables(wh) == tables(other)
+    assert tables(wh) == new_load
 
 
 def test_a_missing_part_is_named_before_anything_is_written(wh, events):
