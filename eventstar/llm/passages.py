@@ -2,13 +2,14 @@
 
 1. Seeds: of every ``WINDOW`` neighbouring five-word k-mers the one with the least hash stands
    for them, so two texts that share ``WINDOW + 4`` words in a row share a seed, and a common
-   passage of 50 words gives at least three.
+   passage of 50 words gives at least five.
 2. Links: the documents that hold a seed are put in one fixed order, and each is matched with
    the one before it. That gives one match per occurrence, however common a passage is.
 3. Chains: the matches of a pair of documents that are in order in both texts are chained at
    the least gap cost; a Fenwick tree holds the best chain that ends before each position.
 4. Alignment: the words between and around the seeds of a chain are aligned, and the chain is
-   split where they differ. What is long enough and similar enough is a passage.
+   split where they differ. What is long enough and similar enough is a passage. Further copies
+   of it in the same text are found from the same k-mers.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from eventstar.llm.shingles import shingle_hashes
 from eventstar.session import scratch_path
 
 KMER = 5
-WINDOW = 12
+WINDOW = 8
 GAP_COST = 0.05
 MISMATCH = 2
 DROP = 12
@@ -169,15 +170,44 @@ def _parts(x: list[bytes], y: list[bytes], chain: list[tuple[int, int]], min_wor
     return found[::-1]
 
 
+def _copies(x: list[bytes], matches: list[tuple[int, int]], found: list[dict]) -> list[tuple[int, int]]:
+    """Matches of the k-mers that led to ``found`` at their other places in ``x``, outside of it.
+
+    Where a k-mer fills a stretch, every ``WINDOW``-th place stands for it.
+    """
+    covered = bytearray(len(x))
+    for f in found:
+        covered[f["start"] : f["stop"]] = b"\1" * (f["stop"] - f["start"])
+    known = {tuple(x[a : a + KMER]): b for a, b in matches if covered[a]}
+    firsts, last, out = {k[0] for k in known}, {}, []
+    for i, word in enumerate(x):
+        if word in firsts and not covered[i]:
+            kmer = tuple(x[i : i + KMER])
+            if kmer in known and i - last.get(kmer, -WINDOW) >= WINDOW:
+                last[kmer] = i
+                out.append((i, known[kmer]))
+    return out
+
+
 def align(text: str | None, other: str | None, matches: list[tuple[int, int]], min_words: int, similarity: float) -> list[dict]:
-    """Passages of ``text`` that ``other`` has too, from the places of their common seeds."""
+    """Passages of ``text`` that ``other`` has too, from the places of their common seeds.
+
+    Seeds pair the n-th places of a k-mer, so a passage that ``text`` has more often than ``other``
+    is looked for again in the rest of ``text``.
+    """
     x, y, found = words_of(text), words_of(other), []
-    for chain in chains(matches):
-        if any(f["start"] <= chain[0][0] and chain[-1][0] < f["stop"] for f in found):
-            continue
-        for part in _parts(x, y, chain, min_words, similarity):
-            if not any(f["start"] <= part["start"] and part["stop"] <= f["stop"] for f in found):
-                found.append(part)
+
+    def search(matches: list[tuple[int, int]]) -> None:
+        for chain in chains(matches):
+            if any(f["start"] <= chain[0][0] and chain[-1][0] < f["stop"] for f in found):
+                continue
+            for part in _parts(x, y, chain, min_words, similarity):
+                if not any(f["start"] <= part["start"] and part["stop"] <= f["stop"] for f in found):
+                    found.append(part)
+
+    search(matches)
+    if found and (more := _copies(x, matches, found)):
+        search(more)
     return found
 
 
@@ -226,7 +256,7 @@ def shared_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.
     found.select("key", "s.seed", "s.pos").write.parquet(path, compression="zstd")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The seeds of one passage may have followed different documents, one match each. A passage of
-    # 50 words has three seeds, so a lone match counts as one of three in a row and else as chance.
+    # 50 words has five seeds, so a lone match counts as one of three in a row and else as chance.
     along, pos = Window.partitionBy("key").orderBy("pos"), F.col("pos")
     spans = (pos - F.lag("pos", 2).over(along), F.lead("pos").over(along) - F.lag("pos").over(along), F.lead("pos", 2).over(along) - pos)
     close = F.coalesce(F.least(*spans) <= 2 * WINDOW, F.lit(False))
@@ -239,9 +269,8 @@ def shared_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.
     pairs.write.parquet(path)
     pairs = spark.read.parquet(path)
     used = pairs.select("key").union(pairs.select("other")).distinct()
-    path = scratch_path(spark, "texts")
-    docs.join(used, "key", "left_semi").dropDuplicates(["key"]).write.parquet(path, compression="zstd")
-    texts = spark.read.parquet(path)
+    # Both joins below use the one exchange of texts by key.
+    texts = docs.join(used, "key", "left_semi").dropDuplicates(["key"])
     others = texts.select(F.col("key").alias("other"), F.col("doc_id").alias("other_doc_id"), F.col("text").alias("other_text"))
     both = pairs.join(others, "other").join(texts, "key")
     aligned = both.select("key", "doc_id", "other_doc_id", F.explode(F.pandas_udf(align_rows, PASSAGES)("text", "other_text", "m.pos", "m.other_pos")).alias("p"))

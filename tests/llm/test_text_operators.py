@@ -120,6 +120,31 @@ def test_passages_with_other_text_between_them_are_found_one_by_one(spark):
     assert all(any(r.doc_id // 2 == g and abs(r.start_word - a) <= 3 and abs(r.stop_word - b) <= 3 for r in found) for g, a, b in want)
 
 
+def test_edited_passages_are_found(spark):
+    rng, texts = random.Random(8), []
+    for g in range(200):
+        passage = prose(g + 5000, 60).split()
+        edited = list(passage)
+        for i in rng.sample(range(60), 9):
+            edited[i] = f"changed{g}x{i}"
+        texts += [f"{prose(2 * g + i + 6000, 80)} {' '.join(p)} {prose(2 * g + i + 7000, 80)}" for i, p in enumerate((passage, edited))]
+    found = {frozenset((r.doc_id, r.other_doc_id)) for r in passages.shared_passages(documents(spark, texts), min_words=40).collect()}
+    assert found <= {frozenset((2 * g, 2 * g + 1)) for g in range(200)}
+    assert len(found) >= 180
+
+
+def test_second_copies_in_a_document_are_cut(spark):
+    for n in range(3):
+        shared = prose(n + 800, 60)
+        texts = [f"{prose(10 * n + i + 900, 70)} {shared} {prose(10 * n + i + 950, 90)}" for i in range(4)]
+        texts[0] += f" {shared} {prose(n + 990, 50)} {shared}"
+        left = " ".join(r.text for r in passages.without_repeats(documents(spark, texts)).collect())
+        middle = " ".join(shared.split()[5:55])
+        assert left.count(middle) in (1, 3)  # one document keeps what it has
+        x = passages.align(texts[0], texts[1], [(a, a) for a in (72, 80, 90, 110)], 50, 0.8)
+        assert sorted(p["stop"] - p["start"] for p in x) == [60, 60, 60]
+
+
 def test_a_passage_with_a_changed_middle_stays_whole():
     text, other = prose(1, 100), " ".join([*prose(1, 100).split()[:44], *["changed"] * 12, *prose(1, 100).split()[56:]])
     places = [(k, k) for k in (0, 10, 20, 30, 60, 70, 80, 90)]
