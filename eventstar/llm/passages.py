@@ -15,11 +15,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from difflib import SequenceMatcher
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,8 @@ from eventstar.session import scratch_path
 
 KMER = 5
 WINDOW = 8
+#: Texts whose seeds a task has in memory at once.
+TEXTS = 500
 GAP_COST = 0.05
 MISMATCH = 2
 DROP = 12
@@ -41,8 +45,8 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def seeds(text: str | None, min_words: int) -> list[dict]:
-    """The seeds of a whole text. None if it is too short to hold a passage.
+def seeds(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values and places of a whole text's seeds. None if it is too short to hold a passage.
 
     Where one k-mer fills a stretch, as in a word said over and over, every ``WINDOW``-th place
     stands for it. A seed's value also tells how often its k-mer was a seed before in the text,
@@ -50,7 +54,7 @@ def seeds(text: str | None, min_words: int) -> list[dict]:
     """
     words = words_of(text)
     if len(words) < min_words:
-        return []
+        return np.empty(0, np.int64), np.empty(0, np.int32)
     hashes = shingle_hashes(words, KMER)
     if len(hashes) > WINDOW:
         windows = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)
@@ -64,7 +68,7 @@ def seeds(text: str | None, min_words: int) -> list[dict]:
     values, first, counts = np.unique(hashes[at][order], return_index=True, return_counts=True)
     before = np.arange(len(at)) - np.repeat(first, counts)
     values = np.repeat(values, counts) + before.astype(np.uint64) * _ODD
-    return [{"seed": s, "pos": p} for s, p in zip(values.view(np.int64).tolist(), at[order].tolist(), strict=True)]
+    return values.view(np.int64), at[order].astype(np.int32)
 
 
 def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -244,16 +248,20 @@ def shared_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.
     spark = docs.sparkSession
     docs = docs.select(_document_key().alias("key"), "doc_id", "text")
 
-    def seed_rows(texts: pd.Series) -> pd.Series:
-        return pd.Series([seeds(t, min_words) for t in texts])
+    def seed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS):
+                some = batch.slice(at, TEXTS)
+                values, places = zip(*(seeds(t.as_py(), min_words) for t in some["text"]), strict=True)
+                keys = np.repeat(some["key"].to_numpy(), [len(v) for v in values])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, np.concatenate(values), np.concatenate(places))], ["key", "seed", "pos"])
 
     def align_rows(text: pd.Series, other: pd.Series, pos: pd.Series, other_pos: pd.Series) -> pd.Series:
         rows = zip(text, other, pos, other_pos, strict=True)
         return pd.Series([align(t, o, list(dict(zip(p.tolist(), q.tolist(), strict=True)).items()), min_words, similarity) for t, o, p, q in rows])
 
     path = scratch_path(spark, "seeds")
-    found = docs.select("key", F.explode(F.pandas_udf(seed_rows, "array<struct<seed: bigint, pos: int>>")("text")).alias("s"))
-    found.select("key", "s.seed", "s.pos").write.parquet(path, compression="zstd")
+    docs.select("key", "text").mapInArrow(seed_rows, "key long, seed long, pos int").write.parquet(path, compression="zstd")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The seeds of one passage may have followed different documents, one match each. A passage of
     # 50 words has five seeds, so a lone match counts as one of three in a row and else as chance.
