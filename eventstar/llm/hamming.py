@@ -1,6 +1,6 @@
 """Exact nearest neighbours among binary codes, by multi-index hashing with growing radii.
 
-A code has 16-bit segments. Codes are dealt to blocks of bounded size, and every block is searched
+A code has 16-bit segments. Codes are dealt to blocks of bounded size, each indexed once and searched
 for every query. In a block, the segments of a query are looked up with 0, then 1, then more bits
 flipped. With ``m`` segments, of which ``s + 1`` were searched to radius ``r`` and the others to
 ``r - 1``, no code within ``m * r + s`` bits can have been missed: once the k-th verified distance is
@@ -9,10 +9,11 @@ in that range, the search ends.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,40 +71,66 @@ class Block:
         return [(int(distances[i]), int(self.ids[rows[i]])) for i in best]
 
 
-def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows: int = 1 << 16, query_rows: int = 1 << 11) -> DataFrame:
+def _packs(vectors: DataFrame, rows: int, name: str) -> DataFrame:
+    """``pack, n, width, ids, codes``: ids and codes of up to ``rows`` vectors as bytes, staged."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                some = batch.slice(at, rows)
+                codes = sign_codes(some["embedding"].to_pylist())
+                ids = np.array(some["vec_id"].to_pylist(), np.int64)
+                row = {"n": len(ids), "width": codes.shape[1], "ids": ids.tobytes(), "codes": codes.tobytes()}
+                yield pa.RecordBatch.from_pylist([row])
+
+    spark = vectors.sparkSession
+    path = scratch_path(spark, name)
+    known = vectors.where("vec_id IS NOT NULL AND embedding IS NOT NULL").select("vec_id", "embedding")
+    packs = known.mapInArrow(run, "n long, width long, ids binary, codes binary")
+    packs.withColumn("pack", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def nearest_codes(vectors: DataFrame, queries: DataFrame, k: int = 10, block_rows: int = 1 << 20, pack_rows: int = 1 << 9) -> DataFrame:
     """``query_id, rank, neighbour_id, distance``: the k rows of ``vectors`` nearest to each query.
 
     Both tables have ``vec_id`` and ``embedding``. The distance is the number of components whose
     signs differ; ties go to the smaller id. A query's own id is no neighbour of it. Rows without an
     id or an embedding take no part; missing components count as not above 0. Repeated rows count.
+
+    Each block of about ``block_rows`` codes is moved and indexed once, and the queries pass by it
+    in packs, so a task holds one block and one pack.
     """
     spark = vectors.sparkSession
-
-    def pack(df: DataFrame, rows: int, name: str) -> DataFrame:
-        df = df.where("vec_id IS NOT NULL AND embedding IS NOT NULL").select("vec_id", "embedding")
-        blocks = max(1, -(-df.count() // rows))
-        block = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks))
-        path = scratch_path(spark, name)
-        df.groupBy(block.alias(name)).agg(F.collect_list(F.struct("vec_id", "embedding")).alias(f"{name}_rows")).write.parquet(path)
-        return spark.read.parquet(path)
-
-    data, asked = pack(vectors, block_rows, "data"), pack(queries, query_rows, "asked")
-    # Each block of queries goes to every block of data.
-    every = data.agg(F.sort_array(F.collect_list("data")).alias("all"))
-    sent = asked.join(F.broadcast(every)).select("asked_rows", F.explode("all").alias("data"))
-
-    def search(asked: pd.Series, data: pd.Series) -> pd.Series:
-        out = []
-        for some, rows in zip(asked, data, strict=True):
-            codes = sign_codes([x["embedding"] for x in [*rows, *some]])
-            block = Block(np.array([x["vec_id"] for x in rows], np.int64), codes[: len(rows)])
-            out.append([
-                {"query_id": int(q["vec_id"]), "distance": d, "neighbour_id": i}
-                for q, code in zip(some, codes[len(rows) :], strict=True) for d, i in block.nearest(q["vec_id"], code, k)
-            ])
-        return pd.Series(out)
-
-    kind = "array<struct<query_id: bigint, distance: int, neighbour_id: bigint>>"
-    found = sent.join(data, "data").select(F.explode(F.pandas_udf(search, kind)("asked_rows", "data_rows")).alias("f")).select("f.*")
+    data, asked = _packs(vectors, pack_rows, "data"), _packs(queries, pack_rows, "asked")
+    total, width = data.union(asked).agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("width"), F.lit(1))).first()
+    blocks = max(spark.sparkContext.defaultParallelism, -(-total // block_rows))
+
+    def unpack(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        codes = np.frombuffer(row["codes"], np.uint16).reshape(row["n"], row["width"])
+        return np.frombuffer(row["ids"], np.int64), np.pad(codes, ((0, 0), (0, width - row["width"])))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, held, block = None, [], None
+        for row in (row for batch in batches for part in range(batch.num_rows) for row in batch.slice(part, 1).to_pylist()):
+            if row["block"] != number:
+                number, held, block = row["block"], [], None
+            if not row["asked"]:
+                held.append(unpack(row))
+                continue
+            if held:
+                block, held = Block(*(np.concatenate(c) for c in zip(*held, strict=True))), []
+            if block is None:
+                continue
+            found = [(own, i, d) for own, code in zip(*unpack(row), strict=True) for d, i in block.nearest(own, code, k)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["query_id", "neighbour_id", "distance"])
+
+    columns = ["n", "width", "ids", "codes"]
+    rows = data.select(F.pmod(F.xxhash64("pack"), F.lit(blocks)).alias("block"), F.lit(False).alias("asked"), *columns)
+    rows = rows.union(asked.select(F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")), F.lit(True), *columns))
+    sent = rows.repartition(blocks, "block").sortWithinPartitions("block", "asked")
+    found = sent.mapInArrow(search, "query_id long, neighbour_id long, distance long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "neighbour_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "neighbour_id", "distance")
+    ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "neighbour_id", F.col("distance").cast("int").alias("distance"))

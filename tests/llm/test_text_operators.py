@@ -256,7 +256,7 @@ def test_nearest_codes_match_a_full_scan(spark):
     vectors = [(i, rng.normal(size=40).tolist()) for i in range(300)] + [(300, None), (None, [1.0] * 40), (301, [0.5, None])]
     vectors += [(400 + i, [1.0] * 40) for i in range(20)]
     df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
-    got = hamming.nearest_codes(df, df.where("vec_id % 50 = 0"), 5, block_rows=64, query_rows=3).collect()
+    got = hamming.nearest_codes(df, df.where("vec_id % 50 = 0"), 5, block_rows=16, pack_rows=3).collect()
     codes = {i: [x is not None and x > 0 for x in v] + [False] * (40 - len(v)) for i, v in vectors if i is not None and v is not None}
     for q in (i for i in codes if i % 50 == 0):
         near = sorted((sum(a != b for a, b in zip(codes[q], codes[i], strict=True)), i) for i in codes if i != q)[:5]
