@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,8 @@ class Lookup:
     ``strategy`` is ``auto`` (Spark picks from table statistics), ``broadcast`` (the
     dimension is known to be small) or ``hash`` (a large dimension: both sides are keyed by a
     128-bit hash of the natural key so only fixed-width keys are shuffled, with a collision
-    check on the dimension).
+    check on the dimension). Events whose key can match nothing are spread over all partitions,
+    whatever the strategy.
     """
 
     key: str
@@ -64,6 +66,11 @@ def lookup(events: DataFrame, dim: DataFrame, spec: Lookup, check: bool = True)
     side = dim if spec.dim_filter is None else dim.where(spec.dim_filter())
     if spec.default is not None:
         side = side.where(F.col(spec.key) != F.lit(-1))
+    types = {f.name: f.dataType for f in events.schema.fields}
+    # Blank text is a member's value only where the default row takes part.
+    can_match = [is_present(c, types[c]) if spec.default is not None else F.col(f"`{c}`").isNotNull() for c in ev_cols]
+    complete = reduce(Column.__and__, can_match)
+    scattered = F.xxhash64(*[F.col(f"`{c}`") for c in events.columns])
 
     if spec.strategy == "hash":
         if spec.default is None:
@@ -72,16 +79,11 @@ def lookup(events: DataFrame, dim: DataFrame, spec: Lookup, check: bool = True)
             check_unique_hash(side, dim_cols)
         d1, d2 = _hash128([F.col(f"`{c}`") for c in dim_cols])
         right = side.select(d1.alias("_lk1"), d2.alias("_lk2"), F.col(spec.key).alias(spec.output))
-        types = {f.name: f.dataType for f in events.schema.fields}
-        complete = F.lit(True)
-        for c in ev_cols:
-            complete = complete & is_present(c, types[c])
         e1, e2 = _hash128([F.col(f"`{c}`") for c in ev_cols])
         # Unresolvable events keep a NULL first key (never equal) and a content hash as the
         # second, so they spread over all partitions instead of piling up on one.
-        spread = F.xxhash64(*[F.col(f"`{c}`") for c in events.columns])
         left = events.withColumns(
-            {"_ek1": F.when(complete, e1), "_ek2": F.when(complete, e2).otherwise(spread)}
+            {"_ek1": F.when(complete, e1), "_ek2": F.when(complete, e2).otherwise(scattered)}
         )
         joined = left.join(
             right, (F.col("_ek1") == F.col("_lk1")) & (F.col("_ek2") == F.col("_lk2")), "left"
@@ -92,16 +94,19 @@ def lookup(events: DataFrame, dim: DataFrame, spec: Lookup, check: bool = True)
         )
 
     tmp = {c: f"_lk_{i}" for i, c in enumerate(dim_cols)}
+    # Members have 0 in a further key column, and so do events that can match; the others have a
+    # hash. It is computed from the key because Spark would move a constant out of the join keys.
+    zero = F.pmod(F.col(spec.key), F.lit(1)).cast("bigint")
     right = side.select(
-        F.col(spec.key).alias(spec.output), *[F.col(f"`{c}`").alias(tmp[c]) for c in dim_cols]
+        F.col(spec.key).alias(spec.output), zero.alias("_lk_zero"), *[F.col(f"`{c}`").alias(tmp[c]) for c in dim_cols]
     )
     if spec.strategy == "broadcast":
         right = F.broadcast(right)
-    cond = None
+    left = events.withColumn("_ek_spread", F.when(complete, F.lit(0).cast("bigint")).otherwise(scattered))
+    cond = F.col("_ek_spread") == F.col("_lk_zero")
     for dc, ec in zip(dim_cols, ev_cols):
-        term = F.col(f"`{ec}`") == F.col(tmp[dc])
-        cond = term if cond is None else cond & term
-    joined = events.join(right, cond, "left")
+        cond = cond & (F.col(f"`{ec}`") == F.col(tmp[dc]))
+    joined = left.join(right, cond, "left")
     value = F.col(spec.output)
     if spec.default is not None:
         value = F.coalesce(value, F.lit(spec.default))

@@ -9,7 +9,7 @@ in ways that are safe to replay, and every query keeps a checkpoint for restarts
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,7 +57,8 @@ def start_ingest(
 
     Each micro-batch is one load batch named after the stream and its batch id: records already staged by
     another batch are skipped, and a replayed batch overwrites its own partitions. No
-    watermark is needed, so records that arrive late are still staged.
+    watermark is needed, so records that arrive late are still staged. A repeated delivery has the
+    record's broker timestamp, so a batch is compared only with staged records of the time it spans.
     """
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -65,13 +66,21 @@ def start_ingest(
         clean = logs.clean_events(flat_feed_events(batch.dropDuplicates(RECORD_ID)))
         staging = star.wh.raw("raw_data")
         if star.wh.exists(staging):
-            earlier = star.spark.table(staging).where(F.col("load_batch") != name).select(*RECORD_ID)
+            earlier = star.spark.table(staging).where((F.col("load_batch") != name) & _in_time_of(batch)).select(*RECORD_ID)
             clean = clean.join(earlier, RECORD_ID, "left_anti")
         star.load_batch(clean, name)
 
     return _run(records.writeStream.foreachBatch(ingest), checkpoint, available_now)
 
 
+def _in_time_of(batch: DataFrame) -> Column:
+    """True for staged records from between the first and the last timestamp of a batch, and for those without one."""
+    at = F.unix_millis("timestamp")
+    first, last = batch.select(F.min(at), F.max(at)).first()
+    created = F.col("CreateTime")
+    return created.isNull() if first is None else created.isNull() | created.between(first, last)
+
+
 def start_current_leases(records: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Maintain the latest lease per leased address in the folder ``path``.
 

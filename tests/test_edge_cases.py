@@ -4,6 +4,7 @@ import csv
 import os
 import random
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import Row
@@ -16,6 +17,7 @@ from eventstar.operators.dimensions import build_dimension
 from eventstar.operators.graph import connected_components
 from eventstar.operators.keyed_log import KeyedLog
 from eventstar.operators.keys import dense_keys, hash_keys, row_number_keys
+from eventstar.operators.lookups import Lookup, lookup
 from eventstar.operators.nested import NoSampleError, flatten_structs, infer_json_schema, parse_json_columns
 from eventstar.operators.sequences import integer_gaps, runs
 from eventstar.plans import logs, queries
@@ -297,3 +299,21 @@ def test_first_cell_is_taken_in_table_order(spark, tmp_path):
         folder.mkdir(exist_ok=True)
         (folder / f"{n}.parquet").hardlink_to(part)
     assert {r.field_path for r in queries.infer_json_schema_job(spark, str(tmp_path)).collect()} == {"a"}
+
+
+@pytest.mark.parametrize("default", [-1, None])
+def test_events_without_a_key_are_spread_over_tasks(spark, default):
+    members = spark.createDataFrame([(-1, ""), (1, "a"), (2, "b")], "host_id long, host string")
+    events = spark.createDataFrame([(i, (None, None, None, "a", "c")[i % 5]) for i in range(1000)], "n long, host string")
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        found = lookup(events, members, Lookup("host_id", {"host": "host"}, "found", default=default))
+        rows = found.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert sorted((r.n, r.found) for r in rows) == [(i, 1 if i % 5 == 3 else default) for i in range(1000)]
+    tasks = Counter(r.task for r in rows if r.host is None)
+    assert len(tasks) == 8 and max(tasks.values()) < 200
