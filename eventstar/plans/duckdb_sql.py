@@ -425,6 +425,17 @@ records AS (
 SELECT * FROM records r WHERE day IN (FROM days) AND NOT EXISTS (
   SELECT 1 FROM equal q WHERE q.topic = r.topic AND q."partition" = r."partition" AND q."offset" = r."offset")"""
 
+MERGE_FEED_INTO_STAGING = f"""WITH {DOCS},
+{FLAT},
+{_FEED_DOCS},
+{_FEED_FLAT},
+versions AS (
+  SELECT {_q(DROPPED_NAMES)}, 0 AS live, exported_at, export_file FROM flat LEFT JOIN export_files USING (export_file)
+  UNION ALL SELECT {_q(DROPPED_NAMES)}, 1, NULL, NULL FROM feed_flat)
+SELECT {_q([c for c in DROPPED_NAMES if c != 'message'])}, {_LEASES} FROM versions
+WHERE message IS NOT NULL AND NOT contains(message, 'test message') AND topic <> '' AND "partition" IS NOT NULL AND "offset" IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY live DESC, exported_at DESC NULLS LAST, export_file DESC NULLS LAST) = 1"""
+
 # Oracle SQL by job name.
 ORACLE_SQL = {
     "csv_multiline_scan": CSV_MULTILINE_SCAN,
@@ -486,4 +497,5 @@ ORACLE_SQL = {
     "star_by_message_type": STAR_BY_MESSAGE_TYPE,
     "dimensions_from_sparse_fields": DIMENSIONS_FROM_SPARSE_FIELDS,
     "reconcile_export_with_feed": RECONCILE_EXPORT_WITH_FEED,
+    "merge_feed_into_staging": MERGE_FEED_INTO_STAGING,
 }

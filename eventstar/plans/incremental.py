@@ -10,17 +10,23 @@ listed batches, so a batch stopped halfway is invisible until it is re-run.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventstar.functions.text import is_present
 from eventstar.operators.dimensions import Dimension, missing_members
 from eventstar.plans import logs
+from eventstar.session import scratch_path
+from eventstar.sources.files import path_exists
+from eventstar.sources.kafka import RECORD_ID
 from eventstar.sources.warehouse import Warehouse, append_by_name
 
 BATCH = "load_batch"
 LOADED = "loaded_batches"
+BAND = "offset_band"
+BAND_OFFSETS = 10_000_000
 
 
 class IncrementalStar:
@@ -110,24 +116,52 @@ def file_order(manifest: DataFrame, arrived: DataFrame) -> list[str]:
     return [r[0] for r in ordered.collect()]
 
 
-def merge_feed_into_staging(export_clean: DataFrame, feed_clean: DataFrame, manifest: DataFrame) -> DataFrame:
-    """One staged row per Kafka record over export and feed versions.
+def _latest(rows: DataFrame, first: Sequence[str] = ()) -> DataFrame:
+    """One row per Kafka record: the greatest by the columns ``first``, then by the others. Rows without a record id go.
 
-    The feed's version wins; among export versions the file exported last wins, then the
-    greater file name (files missing from the manifest rank lowest). Chosen with one
-    aggregation per record, so hot records are combined map-side.
+    An aggregate, so the versions of a much repeated record are combined before they are shuffled.
     """
-    ident = ["topic", "partition", "offset"]
-    cols = [c for c in feed_clean.columns if c != "export_file"]
-    valid = F.col("topic").isNotNull() & (F.col("topic") != "") & F.col("partition").isNotNull() & F.col("offset").isNotNull()
-    exp = export_clean.where(valid).join(manifest.select("export_file", "exported_at"), "export_file", "left")
-    exp = exp.select(*cols, F.lit(0).alias("_src"), "exported_at", "export_file")
-    feed = feed_clean.where(valid).select(
-        *cols, F.lit(1).alias("_src"), F.lit(None).cast("timestamp").alias("exported_at"),
-        F.lit(None).cast("string").alias("export_file"),
-    )
-    both = exp.unionByName(feed)
-    rest = [c for c in cols if c not in ident]
-    rank = F.struct("_src", "exported_at", "export_file", *rest)
-    best = both.groupBy(*ident).agg(F.max(rank).alias("_b"))
-    return best.select(*[F.col(c) if c in ident else F.col(f"_b.{c}").alias(c) for c in cols])
+    known = F.col("partition").isNotNull() & F.col("offset").isNotNull() & is_present("topic")
+    rest = [c for c in rows.columns if c not in RECORD_ID and c not in first]
+    best = rows.where(known).groupBy(*RECORD_ID).agg(F.max(F.struct(*first, *rest)).alias("_best"))
+    return best.select(*[F.col(c) if c in RECORD_ID else F.col(f"_best.{c}").alias(c) for c in rows.columns if c not in first])
+
+
+def _in_bands(rows: DataFrame) -> DataFrame:
+    """Rows with their band of offsets, ordered so that each task writes few bands and none gets a whole large one."""
+    return rows.withColumn(BAND, F.expr(f"offset div {BAND_OFFSETS}")).repartitionByRange(BAND, "offset", "partition", "topic")
+
+
+def stage_export_records(wh: Warehouse, export_clean: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Replace staging by one row per Kafka record of the export, ready for :func:`merge_feed_into_staging`.
+
+    The version in the file exported last is kept, then that in the greater file name. Files
+    that the manifest lacks rank lowest.
+    """
+    exported = manifest.groupBy("export_file").agg(F.max("exported_at").alias("exported_at"))
+    versions = export_clean.join(exported, "export_file", "left")
+    return wh.save(_in_bands(_latest(versions, ["exported_at", "export_file"])), wh.raw("raw_data"), "overwrite", [BAND])
+
+
+def merge_feed_into_staging(wh: Warehouse, feed_clean: DataFrame, work: str | None = None) -> DataFrame:
+    """Upsert feed records into staging by topic, partition and offset; the feed's version of a record wins.
+
+    Staging is partitioned by bands of offsets. Only bands that the feed has records of are read and
+    rewritten, and merging the same records again changes nothing. The new bands are first written to the
+    folder ``work``. If a run stops while it replaces bands, run it again with the same folder: it goes on
+    from there. The folder is left behind; choose one that the retention rules of your storage cover.
+    """
+    spark, name = wh.spark, wh.raw("raw_data")
+    work = work or scratch_path(spark, "merge")
+    if not path_exists(spark, f"{work}/bands/_SUCCESS"):
+        _in_bands(_latest(feed_clean)).write.mode("overwrite").parquet(f"{work}/feed")
+        feed = spark.read.parquet(f"{work}/feed")
+        touched = spark.table(name).join(feed.select(BAND).distinct(), BAND, "left_semi")
+        others = touched.join(feed.select(*RECORD_ID), RECORD_ID, "left_anti")
+        _in_bands(others.unionByName(feed)).write.mode("overwrite").parquet(f"{work}/bands")
+    # Written by path: an insert by table name ignores the option, and would replace all bands.
+    bands = spark.read.parquet(f"{work}/bands").select(*spark.table(name).columns)
+    bands.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BAND).parquet(wh.path_of(name))
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

@@ -572,14 +572,15 @@ def feed_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_feed_into_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging with one row per Kafka record over the export and the live feed."""
-    from eventstar.plans.incremental import merge_feed_into_staging
+    """The export staged as raw.raw_data, then the live feed merged into it: one row per Kafka record."""
+    from eventstar.plans import incremental
 
-    export_clean = logs.clean_events(flat_events(spark, data_dir, keep=("export_file",)))
-    merged = merge_feed_into_staging(export_clean, feed_clean_events(spark, data_dir), table(spark, data_dir, "export_files"))
-    wh = Warehouse(spark, session_warehouse(spark).root, raw_db="raw", dw_db="dw")
+    wh = session_warehouse(spark)
     wh.create_namespaces()
-    return wh.save(merged, wh.raw("raw_data_merged"), mode="overwrite")
+    _LOADED.pop(spark.sparkContext.applicationId, None)  # the dimensions and the fact are of another load now
+    export_clean = logs.clean_events(flat_events(spark, data_dir, keep=("export_file",)))
+    incremental.stage_export_records(wh, export_clean, table(spark, data_dir, "export_files"))
+    return incremental.merge_feed_into_staging(wh, feed_clean_events(spark, data_dir)).drop(incremental.BAND)
 
 
 # -- streaming --------------------------------------------------------------------------

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from eventstar.plans import logs, queries
+from eventstar.plans import incremental, logs, queries
 from eventstar.plans.retention import purge_expired
 from eventstar.sources.warehouse import NotPreparedError, Warehouse
 from tests.compare import assert_same_rows, rows_of_spark
@@ -127,3 +127,54 @@ def test_staging_another_folder_does_not_pass_for_a_load(spark):
     queries.stage_table_job(spark, data_dir("odd"))
     checks = queries.fact_integrity_check_job(spark, data_dir("sf0.001"))
     assert_same_rows(rows_of_spark(checks.where("failures != 0")), rows_of_spark(checks.limit(0)))
+
+
+def versions(spark, rows):
+    """Clean events with the given offsets and hosts, as of the export file named with each."""
+    schema = "CreateTime long, offset long, partition long, topic string, host string, export_file string"
+    return spark.createDataFrame([(1, offset, 0, "t", host, file) for offset, host, file in rows], schema)
+
+
+@pytest.fixture()
+def staged(spark, wh):
+    """Three records in two bands of offsets; the first was exported three times."""
+    wh.create_namespaces()
+    far = incremental.BAND_OFFSETS
+    manifest = spark.createDataFrame([("b", dt.datetime(2026, 1, 1)), ("a", dt.datetime(2026, 1, 2))], "export_file string, exported_at timestamp")
+    rows = [(1, "old", "b"), (1, "new", "a"), (1, "unlisted", "z"), (2, "two", "a"), (far, "far", "a"), (None, "no id", "a")]
+    incremental.stage_export_records(wh, versions(spark, rows), manifest)
+    return wh
+
+
+def hosts(wh):
+    return {r.offset: r.host for r in wh.spark.table(wh.raw("raw_data")).collect()}
+
+
+def test_feed_versions_replace_staged_ones_and_other_bands_keep_their_files(spark, staged):
+    far = incremental.BAND_OFFSETS
+    assert hosts(staged) == {1: "new", 2: "two", far: "far"}
+    folder = f"{staged.path_of(staged.raw('raw_data'))}/{incremental.BAND}=1".removeprefix("file:")
+    files = sorted(os.listdir(folder))
+    feed = versions(spark, [(2, "live", None), (3, "late", None), (3, "late", None), (None, "no id", None)]).drop("export_file")
+    for _ in range(2):
+        merged = incremental.merge_feed_into_staging(staged, feed)
+        assert merged.count() == 4
+        assert hosts(staged) == {1: "new", 2: "live", 3: "late", far: "far"}
+    incremental.merge_feed_into_staging(staged, feed.limit(0))
+    assert len(hosts(staged)) == 4 and sorted(os.listdir(folder)) == files
+
+
+def test_a_stopped_merge_is_finished_from_its_folder(spark, staged, monkeypatch, tmp_path):
+    feed = versions(spark, [(2, "live", None)]).drop("export_file")
+
+    def lose_a_band(self, *columns):
+        spark.sql(f"ALTER TABLE {staged.raw('raw_data')} DROP PARTITION ({incremental.BAND} = 0)")
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(type(feed.write), "partitionBy", lose_a_band)
+    with pytest.raises(KeyboardInterrupt):
+        incremental.merge_feed_into_staging(staged, feed, str(tmp_path / "work"))
+    monkeypatch.undo()
+    assert len(hosts(staged)) == 1
+    incremental.merge_feed_into_staging(staged, feed, str(tmp_path / "work"))
+    assert hosts(staged) == {1: "new", 2: "live", incremental.BAND_OFFSETS: "far"}
