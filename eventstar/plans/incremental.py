@@ -67,7 +67,7 @@ class IncrementalStar:
 
         ``stop`` is called with the name of each finished step (a test hook to interrupt).
         """
-        if batch in self.loaded():
+        if not self.spark.table(self.wh.raw(LOADED)).where(F.col(BATCH) == batch).isEmpty():
             return False
         step = stop or (lambda _: None)
         rows = clean.withColumn(BATCH, F.lit(batch))
