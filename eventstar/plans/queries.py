@@ -587,7 +587,8 @@ def merge_feed_into_staging_job(spark: SparkSession, data_dir: str) -> DataFrame
 def _feed_stream(spark, data_dir):
     from eventstar.streaming.feed import read_feed_stream
 
-    return read_feed_stream(spark, data_dir, glob="kafka_feed.parquet")
+    # A pattern, since a stream takes a plain path for a folder, and the table may be a file or a folder of files.
+    return read_feed_stream(spark, f"{data_dir.rstrip('/')}/kafka_feed[.]parquet")
 
 
 def streaming_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from eventstar.plans import logs, reports
+from eventstar.plans import logs, queries, reports
 from eventstar.plans.incremental import IncrementalStar
 from eventstar.sources.kafka import RECORD_ID, flat_feed_events
 from eventstar.streaming import feed
@@ -90,3 +90,13 @@ def test_ingest_keeps_staging_dims_and_fact_consistent(spark, feed_parts):
     assert hosts.groupBy("host").count().where("count > 1").count() == 0
     orphans = fact.join(hosts, "host_id", "left_anti").count()
     assert orphans == 0
+
+
+@pytest.mark.parametrize("name", ["streaming_current_leases"])
+def test_feed_table_may_be_a_folder_of_files(spark, name):
+    work, job = tempfile.mkdtemp(prefix="run-"), getattr(queries, f"{name}_job")
+    records = spark.read.parquet(os.path.join(data_dir("sf0.001"), "kafka_feed.parquet"))
+    records.repartition(3).write.parquet(os.path.join(work, "kafka_feed.parquet"))
+    got = rows_of_spark(job(spark, work))
+    assert got
+    assert_same_rows(got, rows_of_spark(job(spark, data_dir("sf0.001"))))
