@@ -92,7 +92,7 @@ def test_ingest_keeps_staging_dims_and_fact_consistent(spark, feed_parts):
     assert orphans == 0
 
 
-@pytest.mark.parametrize("name", ["streaming_current_leases", "streaming_ingest", "streaming_windowed_counts"])
+@pytest.mark.parametrize("name", ["streaming_current_leases", "streaming_ingest", "streaming_windowed_counts", "streaming_quarantine"])
 def test_feed_table_may_be_a_folder_of_files(spark, name):
     work, job = tempfile.mkdtemp(prefix="run-"), getattr(queries, f"{name}_job")
     records = spark.read.parquet(os.path.join(data_dir("sf0.001"), "kafka_feed.parquet"))
