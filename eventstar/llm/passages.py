@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from itertools import accumulate
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 
 from eventstar.llm.columns import free_name
 from eventstar.llm.shingles import shingle_hashes
-from eventstar.session import scratch_path
+from eventstar.session import scratch_path, without_shuffles
+from eventstar.sources.files import delete_folder
 
 KMER = 5
 WINDOW = 8
@@ -215,6 +217,10 @@ def align(text: str | None, other: str | None, matches: list[tuple[int, int]], m
     return found
 
 
+def _unpacked(text: bytes | None) -> str | None:
+    return None if text is None else zlib.decompress(text).decode()
+
+
 def _document_key() -> Column:
     """Rows with one id and one text are one document; an id with two texts is two."""
     return F.xxhash64("doc_id", "text")
@@ -256,12 +262,17 @@ def shared_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.
                 keys = np.repeat(some["key"].to_numpy(), [len(v) for v in values])
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, np.concatenate(values), np.concatenate(places))], ["key", "seed", "pos"])
 
+    def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = pa.array([None if t is None else zlib.compress(t.encode(), 1) for t in batch["text"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["doc_id"], packed], ["key", "doc_id", "text"])
+
     def align_rows(text: pd.Series, other: pd.Series, pos: pd.Series, other_pos: pd.Series) -> pd.Series:
-        rows = zip(text, other, pos, other_pos, strict=True)
+        rows = zip(text.map(_unpacked), other.map(_unpacked), pos, other_pos, strict=True)
         return pd.Series([align(t, o, list(dict(zip(p.tolist(), q.tolist(), strict=True)).items()), min_words, similarity) for t, o, p, q in rows])
 
-    path = scratch_path(spark, "seeds")
-    docs.select("key", "text").mapInArrow(seed_rows, "key long, seed long, pos int").write.parquet(path, compression="zstd")
+    seed_path = scratch_path(spark, "seeds")
+    docs.select("key", "text").mapInArrow(seed_rows, "key long, seed long, pos int").write.parquet(seed_path, compression="zstd")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The seeds of one passage may have followed different documents, one match each. A passage of
     # 50 words has five seeds, so a lone match counts as one of three in a row and else as chance.
@@ -269,16 +280,20 @@ def shared_passages(docs: DataFrame, min_words: int = 50, similarity: float = 0.
     spans = (pos - F.lag("pos", 2).over(along), F.lead("pos").over(along) - F.lag("pos").over(along), F.lead("pos", 2).over(along) - pos)
     close = F.coalesce(F.least(*spans) <= 2 * WINDOW, F.lit(False))
     pairs = (
-        _matches(spark.read.parquet(path), buckets).distinct().withColumn("close", close)
+        _matches(spark.read.parquet(seed_path), buckets).distinct().withColumn("close", close)
         .groupBy("key", "other").agg(F.collect_list(F.struct("pos", "other_pos")).alias("m"), F.max("close").alias("close"))
         .where(F.col("close") | (F.size("m") > 1)).drop("close")
     )
     path = scratch_path(spark, "pairs")
-    pairs.write.parquet(path)
+    with without_shuffles(spark):
+        pairs.write.parquet(path)
+    delete_folder(spark, seed_path)
     pairs = spark.read.parquet(path)
     used = pairs.select("key").union(pairs.select("other")).distinct()
+    # Texts are moved twice, by key and again for each pair, and are most of what is moved: they go packed.
+    packed = docs.mapInArrow(pack_rows, docs.withColumn("text", F.col("text").cast("binary")).schema)
     # Both joins below use the one exchange of texts by key.
-    texts = docs.join(used, "key", "left_semi").dropDuplicates(["key"])
+    texts = packed.join(used, "key", "left_semi").dropDuplicates(["key"])
     others = texts.select(F.col("key").alias("other"), F.col("doc_id").alias("other_doc_id"), F.col("text").alias("other_text"))
     both = pairs.join(others, "other").join(texts, "key")
     aligned = both.select("key", "doc_id", "other_doc_id", F.explode(F.pandas_udf(align_rows, PASSAGES)("text", "other_text", "m.pos", "m.other_pos")).alias("p"))

@@ -12,6 +12,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder. Only for folders that the caller itself has made in the same run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def has_data_files(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists and has something other than marker files in it."""
     jvm = spark.sparkContext._jvm

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tempfile
 from collections import Counter
 
 import numpy as np
@@ -323,3 +324,15 @@ def test_pages_with_and_without_an_article_share_a_host(spark):
     rows = [(n, "http://one.example/", page(n, n % 2)) for n in range(8)]
     got = wrappers.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == {n: f"Title {n} {prose(n, 30)}" for n in range(8)}
+
+
+def test_shared_passages_leave_no_seeds_or_shuffle_setting_behind(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(passages, "scratch_path", lambda s, name: made.append(f"{tempfile.mkdtemp(prefix='run-')}/{name}") or made[-1])
+    shared = " ".join(f"word{i}é" for i in range(80))  # made up for the test
+    docs = spark.createDataFrame([(1, f"one {shared}"), (2, f"{shared} two"), (3, None)], "doc_id long, text string")
+    (found,) = passages.shared_passages(docs).collect()
+    assert {found.doc_id, found.other_doc_id} == {1, 2}
+    assert found.stop_word - found.start_word == 80
+    assert [os.path.exists(p) for p in made] == [False, True]
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
