@@ -53,24 +53,25 @@ class Dimension:
         return [self.key, *self.columns, *self.derived.keys()]
 
 
-def candidates(events: DataFrame, dim: Dimension) -> DataFrame:
-    """Distinct candidate members: natural key values from every source mapping."""
+def candidates(events: DataFrame, dim: Dimension, first: str | None = None) -> DataFrame:
+    """Distinct candidate members: natural key values from every source mapping, with their least value of ``first``."""
+    also = [first] if first else []
     if len(dim.sources) == 1:
         mapping = dim.sources[0]
-        picked = events.select(*[F.col(f"`{mapping[c]}`").alias(c) for c in dim.columns])
+        picked = events.select(*[F.col(f"`{mapping[c]}`").alias(c) for c in dim.columns], *also)
     else:
         structs = [
             F.struct(*[F.col(f"`{m[c]}`").alias(c) for c in dim.columns]) for m in dim.sources
         ]
-        picked = events.select(F.explode(F.array(*structs)).alias("_m")).select(
-            *[F.col("_m").getField(c).alias(c) for c in dim.columns]
+        picked = events.select(F.explode(F.array(*structs)).alias("_m"), *also).select(
+            *[F.col("_m").getField(c).alias(c) for c in dim.columns], *also
         )
-    return picked.distinct()
+    return picked.groupBy(*dim.columns).agg(F.min(first).alias(first)) if first else picked.distinct()
 
 
-def members(events: DataFrame, dim: Dimension) -> DataFrame:
+def members(events: DataFrame, dim: Dimension, first: str | None = None) -> DataFrame:
     """Valid distinct members with derived columns, before numbering."""
-    rows = candidates(events, dim)
+    rows = candidates(events, dim, first)
     if dim.derived:
         rows = rows.withColumns({n: build() for n, build in dim.derived.items()})
     if dim.valid is not None:
@@ -105,9 +106,9 @@ def build_dimension(events: DataFrame, dim: Dimension, with_default: bool = True
     return typed
 
 
-def number_members(rows: DataFrame, dim: Dimension, start: int = 1) -> DataFrame:
-    """Rows of the dimension table for new members, keyed from ``start`` in the dimension's order."""
-    numbered = dense_keys(rows, list(dim.order_by or dim.columns), dim.key, start=start)
+def number_members(rows: DataFrame, dim: Dimension, start: int = 1, first: str | None = None) -> DataFrame:
+    """Rows of the dimension table for new members, keyed from ``start`` by ``first``, then in the dimension's order."""
+    numbered = dense_keys(rows, [*([first] if first else []), *(dim.order_by or dim.columns)], dim.key, start=start)
     return numbered.select(
         F.col(dim.key).cast("bigint").alias(dim.key),
         *[F.col(c).cast(dim.types[c]).alias(c) for c in [*dim.columns, *dim.derived.keys()]],
@@ -120,15 +121,16 @@ def _natural_hash(dim: Dimension) -> list[Column]:
     return [F.xxhash64(*parts).alias("_h1"), F.xxhash64(F.lit(dim.name), *parts).alias("_h2")]
 
 
-def missing_members(events: DataFrame, current: DataFrame, dim: Dimension) -> DataFrame:
+def missing_members(events: DataFrame, current: DataFrame, dim: Dimension, first: str | None = None) -> DataFrame:
     """Members of ``events`` that the dimension table lacks, numbered after its greatest key.
 
+    With a column ``first`` of events, members are numbered by its least value before the dimension's order.
     Compared by hashes, so that no text of the table's members is shuffled.
     """
     known = current.where(F.col(dim.key) != -1).select(*_natural_hash(dim))
-    new = members(events, dim).select("*", *_natural_hash(dim)).join(known, ["_h1", "_h2"], "left_anti").drop("_h1", "_h2")
+    new = members(events, dim, first).select("*", *_natural_hash(dim)).join(known, ["_h1", "_h2"], "left_anti").drop("_h1", "_h2")
     top = current.agg(F.max(dim.key)).first()[0]
-    return number_members(new, dim, start=max(int(top or 0), 0) + 1)
+    return number_members(new, dim, start=max(int(top or 0), 0) + 1, first=first)
 
 
 def number_within(rows: DataFrame, group: str, order_by: str, name: str) -> DataFrame:

@@ -44,10 +44,10 @@ class IncrementalStar:
     def loaded(self) -> set[str]:
         return {r[0] for r in self.spark.table(self.wh.raw(LOADED)).select(BATCH).distinct().collect()}
 
-    def add_members(self, events: DataFrame, dim: Dimension) -> None:
-        """Append members of ``events`` that the dimension lacks, keyed after its maximum."""
+    def add_members(self, events: DataFrame, dim: Dimension, first: str | None = None) -> None:
+        """Append members of ``events`` that the dimension lacks, keyed after its maximum, by ``first`` if given."""
         name = self.wh.dw(dim.name)
-        append_by_name(missing_members(events, self.spark.table(name), dim), name)
+        append_by_name(missing_members(events, self.spark.table(name), dim, first), name)
 
     def _overwrite_partition(self, df: DataFrame, table: str) -> None:
         if not self.wh.exists(table):
@@ -67,22 +67,41 @@ class IncrementalStar:
 
         ``stop`` is called with the name of each finished step (a test hook to interrupt).
         """
-        if not self.spark.table(self.wh.raw(LOADED)).where(F.col(BATCH) == batch).isEmpty():
-            return False
+        return bool(self.load_batches(clean.withColumn(BATCH, F.lit(batch)), [batch], stop))
+
+    def load_batches(self, clean: DataFrame, batches: Sequence[str], stop: Callable[[str], None] | None = None) -> list[str]:
+        """Load several batches in one pass; returns those that were not loaded before.
+
+        ``load_batch`` names the batch of each clean event. Every batch has its own partitions and entry
+        in ``loaded_batches``, and members get the keys that loading one batch after the other, in the
+        order of ``batches``, gives them. The number of jobs does not grow with the number of batches.
+        """
+        listed = self.spark.table(self.wh.raw(LOADED)).where(F.col(BATCH).isin(*batches)).distinct()
+        done = {r[0] for r in listed.collect()}
+        new = [b for b in dict.fromkeys(batches) if b not in done]
+        if not new:
+            return []
         step = stop or (lambda _: None)
-        rows = clean.withColumn(BATCH, F.lit(batch))
-        self._overwrite_partition(rows, self.wh.raw("raw_data"))
+        wanted = F.col(BATCH).isin(*new)
+        self._overwrite_partition(clean.where(wanted), self.wh.raw("raw_data"))
         step("staging")
-        staged = self.spark.table(self.wh.raw("raw_data")).where(F.col(BATCH) == batch)
+        staged = self.spark.table(self.wh.raw("raw_data")).where(wanted)
+        events, first = staged, None
+        if len(new) > 1:
+            first = "_batch_order"
+            order = self.spark.range(1).select(F.posexplode(F.lit(new)).alias(first, BATCH))
+            events = staged.join(F.broadcast(order), BATCH)
         for dim in self.dims:
-            self.add_members(staged, dim)
+            self.add_members(events, dim, first)
             step(f"dimension {dim.name}")
         dims = {d.name: self.spark.table(self.wh.dw(d.name)) for d in self.dims}
-        fact = logs.build_fact(staged, dims).withColumn(BATCH, F.lit(batch))
+        fact = logs.build_fact(staged, dims, columns=[*logs.FACT_COLUMNS, (BATCH, "string")])
+        if len(new) > 1:  # few files for each batch; Spark splits large ones
+            fact = fact.hint("rebalance", BATCH)
         self._overwrite_partition(fact, self.wh.dw(logs.FACT_TABLE))
         step("fact")
-        append_by_name(self.spark.createDataFrame([(batch,)], _loaded_schema()), self.wh.raw(LOADED))
-        return True
+        append_by_name(self.spark.range(1).select(F.explode(F.lit(new)).alias(BATCH)), self.wh.raw(LOADED))
+        return new
 
     def visible(self, table: str) -> DataFrame:
         """Rows of a batch-partitioned table that belong to fully loaded batches."""

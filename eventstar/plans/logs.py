@@ -215,7 +215,7 @@ def build_fact(
     staged: DataFrame, dims: Mapping[str, DataFrame], lookups=FACT_LOOKUPS, columns: Sequence[tuple[str, str]] = FACT_COLUMNS
 ) -> DataFrame:
     """One fact row per staged event (per matching combination for as-written lookups)."""
-    needed = {"CreateTime", "offset", "facility", "level", "timestamp"}
+    needed = {n for n, _ in columns}
     for _, spec in lookups:
         needed.update(spec.mapping.values())
     narrow = staged.select(*[c for c in staged.columns if c in needed])

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventstar.plans import incremental, logs, queries
+from eventstar.plans.incremental import BATCH, IncrementalStar
 from eventstar.plans.retention import purge_expired
 from eventstar.sources.warehouse import NotPreparedError, Warehouse
 from tests.compare import assert_same_rows, rows_of_spark
@@ -178,3 +180,22 @@ def test_a_stopped_merge_is_finished_from_its_folder(spark, staged, monkeypatch,
     assert len(hosts(staged)) == 1
     incremental.merge_feed_into_staging(staged, feed, str(tmp_path / "work"))
     assert hosts(staged) == {1: "new", 2: "live", incremental.BAND_OFFSETS: "far"}
+
+
+def test_batches_loaded_together_get_the_keys_of_single_loads(spark):
+    clean = logs.clean_events(logs.extract_events(spark.read.parquet(os.path.join(data_dir("sf0.001"), "log_export.parquet")), keep=("export_file",)))
+    clean = clean.withColumnRenamed("export_file", BATCH).persist()
+    names = sorted((r[0] for r in clean.select(BATCH).distinct().collect()), reverse=True)[:3]
+    stars = []
+    for _ in range(2):
+        root = tempfile.mkdtemp(prefix="run-")
+        tag = os.path.basename(root).replace("-", "_")
+        stars.append(IncrementalStar(spark, root, raw_db=f"rb_{tag}", dw_db=f"db_{tag}"))
+    single, together = stars
+    for name in names:
+        assert single.load_batch(clean.where(F.col(BATCH) == name).drop(BATCH), name)
+    assert together.load_batches(clean, names[:1]) == names[:1]
+    assert together.load_batches(clean, names) == names[1:]
+    for table in [logs.FACT_TABLE, *(d.name for d in logs.LOG_DIMENSIONS)]:
+        columns = spark.table(single.wh.dw(table)).columns
+        assert_same_rows(*(rows_of_spark(spark.table(s.wh.dw(table)).select(*columns)) for s in (together, single)))
