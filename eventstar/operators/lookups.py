@@ -45,16 +45,24 @@ def _hash128(cols: Sequence[Column]) -> tuple[Column, Column]:
     return F.xxhash64(*cols), F.xxhash64(F.lit(_SALT), *cols)
 
 
+def repeated_hashes(dim: DataFrame, columns: Sequence[str]) -> DataFrame | None:
+    """Rows whose 128-bit hash (``_h1``, ``_h2``) of ``columns`` occurs more than once; None if there are none.
+
+    Only hashes are shuffled to find that out, so that the texts of a large dimension stay where they are.
+    """
+    h1, h2 = _hash128([F.col(f"`{c}`") for c in columns])
+    hashed = dim.select(h1.alias("_h1"), h2.alias("_h2"), *[F.col(f"`{c}`") for c in columns])
+    repeated = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
+    return None if repeated.isEmpty() else hashed.join(repeated, ["_h1", "_h2"], "left_semi")
+
+
 def check_unique_hash(dim: DataFrame, columns: Sequence[str]) -> None:
     """Raise if two distinct dimension members share a 128-bit lookup hash."""
-    h1, h2 = _hash128([F.col(f"`{c}`") for c in columns])
+    repeated = repeated_hashes(dim, columns)
+    if repeated is None:
+        return
     natural = F.struct(*[F.col(f"`{c}`") for c in columns])
-    clash = (
-        dim.groupBy(h1.alias("_h1"), h2.alias("_h2"))
-        .agg(F.countDistinct(natural).alias("_n"))
-        .where(F.col("_n") > 1)
-        .first()
-    )
+    clash = repeated.groupBy("_h1", "_h2").agg(F.countDistinct(natural).alias("_n")).where(F.col("_n") > 1).first()
     if clash is not None:
         raise HashCollisionError(f"lookup hash collision on {list(columns)}")
 

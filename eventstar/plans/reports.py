@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventstar.functions.epoch import broker_lag_ms, utc_date, utc_hour
 from eventstar.functions.text import TEST_MESSAGE_MARKER, is_present
 from eventstar.operators.graph import connected_components
+from eventstar.operators.lookups import repeated_hashes
 from eventstar.operators.nested import is_json_object
 from eventstar.operators.sequences import integer_gaps, runs
 from eventstar.plans.logs import CLIENT, MAC, OPT82
@@ -57,9 +58,8 @@ def fact_integrity_check(fact: DataFrame, staged: DataFrame, dims: dict, keys: d
     results = [spark.createDataFrame(rows, "check_name string, failures bigint")]
     for fact_key, (dim_name, dim_key) in keys.items():
         ids = dims[dim_name].select(F.col(dim_key).alias("_id")).distinct()
-        orphans = fact.join(ids, fact[fact_key] == ids["_id"], "left_anti").agg(
-            F.count(F.lit(1)).alias("failures")
-        )
+        used = fact.groupBy(F.col(fact_key).alias("_id")).agg(F.count(F.lit(1)).alias("n"))
+        orphans = used.join(ids, "_id", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
         results.append(orphans.select(F.lit(f"orphan_{fact_key}").alias("check_name"), "failures"))
     dense_parts, dup_parts, default_parts = [], [], []
     for dim_name, dim in dims.items():
@@ -73,9 +73,10 @@ def fact_integrity_check(fact: DataFrame, staged: DataFrame, dims: dict, keys: d
                 | ~((F.col(key) == -1) | F.col(key).between(1, n_members))
             ).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
         )
+        repeated = repeated_hashes(dim.where(F.col(key) != -1), natural)
         dup_parts.append(
-            dim.where(F.col(key) != -1)
-            .groupBy(*natural)
+            spark.range(1).select(F.lit(0).cast("bigint").alias("failures")) if repeated is None
+            else repeated.groupBy(*natural)
             .agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > 1)
             .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))

@@ -17,7 +17,7 @@ from eventstar.operators.dimensions import build_dimension
 from eventstar.operators.graph import connected_components
 from eventstar.operators.keyed_log import KeyedLog
 from eventstar.operators.keys import dense_keys, hash_keys, row_number_keys
-from eventstar.operators.lookups import Lookup, lookup
+from eventstar.operators.lookups import Lookup, check_unique_hash, lookup, repeated_hashes
 from eventstar.operators.nested import NoSampleError, flatten_structs, infer_json_schema, parse_json_columns
 from eventstar.operators.sequences import integer_gaps, runs
 from eventstar.plans import logs, queries
@@ -317,3 +317,11 @@ def test_events_without_a_key_are_spread_over_tasks(spark, default):
     assert sorted((r.n, r.found) for r in rows) == [(i, 1 if i % 5 == 3 else default) for i in range(1000)]
     tasks = Counter(r.task for r in rows if r.host is None)
     assert len(tasks) == 8 and max(tasks.values()) < 200
+
+
+def test_texts_of_unique_members_are_not_shuffled_to_find_repeated_ones(spark):
+    dim = spark.createDataFrame([(1, "a", None), (2, None, "a"), (3, "b", "c"), (4, "b", "c"), (5, "d", "d")], "id int, x string, y string")
+    assert repeated_hashes(dim.where("id in (1, 3, 5)"), ["x", "y"]) is None
+    found = repeated_hashes(dim.where("id > 2"), ["x", "y"])
+    assert [(r.x, r.y) for r in found.collect()] == [("b", "c")] * 2
+    check_unique_hash(dim.where("id > 2"), ["x", "y"])
