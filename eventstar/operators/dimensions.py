@@ -73,7 +73,8 @@ def members(events: DataFrame, dim: Dimension, first: str | None = None) -> Data
     """Valid distinct members with derived columns, before numbering."""
     rows = candidates(events, dim, first)
     if dim.derived:
-        rows = rows.withColumns({n: build() for n, build in dim.derived.items()})
+        # As the row of a generator, they are computed for distinct values: a filter on plain columns would move to the events.
+        rows = rows.select("*", F.inline_outer(F.array(F.struct(*[build().alias(n) for n, build in dim.derived.items()]))))
     if dim.valid is not None:
         rows = rows.where(dim.valid())
     else:

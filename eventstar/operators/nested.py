@@ -44,7 +44,7 @@ def _strict(parsed: Column, cell: Column, schema: T.StructType, path: str = "$[0
             value = F.when(value.isNotNull(), F.struct(*_strict(value, cell, f.dataType, at)))
         elif isinstance(f.dataType, T.StringType):
             kind = F.schema_of_variant(F.try_variant_get(cell, at, "variant"))
-            value = F.when(~value.rlike(_NOT_TEXT), value).when(kind == "STRING", value)
+            value = F.when(value.isNotNull() & (~value.rlike(_NOT_TEXT) | (kind == "STRING")), value)
         out.append(value.alias(f.name))
     return out
 
@@ -58,10 +58,11 @@ def with_json(df: DataFrame, schemas: Mapping[str, tuple[str | Column, T.StructT
     kept = [F.col(c) if isinstance(c, str) else c for c in keep]
     names = [df.select(c).columns[0] for c in kept]
     texts = {name: F.col(c) if isinstance(c, str) else c for name, (c, _) in schemas.items()}
-    # Steps of their own, so that each text is parsed and checked once for all of its fields.
-    parsed = df.select(
-        *kept, *[F.from_json(text, schemas[name][1]).alias(f"_{name}") for name, text in texts.items()],
-        *[_as_array(text).alias(f"_json_{name}") for name, text in texts.items()])
+    # Each text is parsed once for all of its fields. As the row of a generator, what is parsed is computed before any
+    # filter on it; from a plain column, the optimizer would copy the parsing into the filter, once for each mention.
+    parsed = df.select(*kept, F.inline_outer(F.array(F.struct(
+        *[F.from_json(text, schemas[name][1]).alias(f"_{name}") for name, text in texts.items()],
+        *[_as_array(text).alias(f"_json_{name}") for name, text in texts.items()]))))
     checked = parsed.select(
         *names, *[F.when(_is_one(F.col(f"_json_{name}")), F.col(f"_{name}")).alias(f"_{name}") for name in texts], *[f"_json_{name}" for name in texts])
     return checked.select(*names, *[

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from eventstar.functions.json_schema import EXPORT_CELL_SCHEMAS
 from eventstar.operators.cleaning import drop_columns, exclude_substring
-from eventstar.operators.dimensions import build_dimension
+from eventstar.operators.dimensions import build_dimension, members
 from eventstar.operators.graph import connected_components
 from eventstar.operators.keyed_log import KeyedLog
 from eventstar.operators.keys import dense_keys, hash_keys, row_number_keys
@@ -325,3 +325,20 @@ def test_texts_of_unique_members_are_not_shuffled_to_find_repeated_ones(spark):
     found = repeated_hashes(dim.where("id > 2"), ["x", "y"])
     assert [(r.x, r.y) for r in found.collect()] == [("b", "c")] * 2
     check_unique_hash(dim.where("id > 2"), ["x", "y"])
+
+
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_cleaning_parses_each_cell_once(spark):
+    cells = spark.createDataFrame([("{}", '{"message": "up"}')], "metadata string, payload string")
+    plan = _optimized(logs.clean_events(logs.extract_events(cells)))
+    assert plan.count("from_json(") == 2
+    assert plan.count("parseJson(") == 2
+
+
+def test_octets_are_read_from_distinct_addresses(spark):
+    events = spark.range(3).selectExpr("concat('10.0.0.', id) AS remoteAddress", "'10.0.0.1' AS dhcp_lease_ip_addr")
+    above, below = _optimized(members(events, logs.DIM_IP)).split("Aggregate", 1)
+    assert "as int)" in above and "as int)" not in below
