@@ -20,6 +20,7 @@ from eventstar.operators.cleaning import drop_columns, exclude_substring, regex_
 from eventstar.operators.dimensions import Dimension, build_dimension, default_row, missing_members
 from eventstar.operators.lookups import Lookup, lookup_all
 from eventstar.operators.nested import flatten_structs, parse_json_columns, promote_nested_field
+from eventstar.session import without_sorts
 from eventstar.sources.csv_export import read_export_csv
 from eventstar.sources.warehouse import Warehouse, append_by_name
 
@@ -278,7 +279,8 @@ def load_warehouse(
         else:
             dims[dim.name] = append_by_name(missing_members(staged, spark.table(name), dim), name)
     fact = build_fact(staged, dims)
-    return wh.save(fact, wh.dw(FACT_TABLE), mode)
+    with without_sorts(spark):
+        return wh.save(fact, wh.dw(FACT_TABLE), mode)
 
 
 def etl_end_to_end(

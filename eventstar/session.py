@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,15 +41,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 @contextmanager
-def without_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Queries that run inside leave no shuffle files behind. Else these stay until the driver collects its garbage."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, "false")
-    spark.conf.set(name, "true")
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def without_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries that run inside leave no shuffle files behind. Else these stay until the driver collects its garbage."""
+    return _settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def without_sorts(spark: SparkSession) -> AbstractContextManager[None]:
+    """Shuffled joins that run inside hash one side's rows instead of sorting both sides, which spills in large tables.
+
+    Spark still sorts if the side to be hashed is too large for that by its own limits.
+    """
+    return _settings(spark, {
+        "spark.sql.join.preferSortMergeJoin": "false",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"),
+    })
 
 
 def qualify(spark: SparkSession, path: str) -> str:

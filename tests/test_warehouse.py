@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventstar.plans import incremental, logs, queries
@@ -103,6 +104,28 @@ def test_purging_leaves_no_expired_row_in_any_file(spark, wh, events):
     assert {r.rows_deleted for r in purge_expired(wh, CUTOFF).collect()} == {0}
 
 
+def test_loads_hash_rows_to_join_them(spark, wh, events, monkeypatch):
+    plans = []
+
+    def noting(write):
+        def run(*args):
+            df = next(a for a in args if isinstance(a, DataFrame))
+            df.collect()
+            plans.append(df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+            return write(*args)
+        return run
+
+    monkeypatch.setattr(Warehouse, "save", noting(Warehouse.save))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")  # as if the tables were large
+    try:
+        load(events, wh)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in plans[-1]
+    assert not any("SortMergeJoin" in p for p in plans)
+
+
 def test_a_stopped_purge_is_finished_from_its_folder(spark, wh, events, monkeypatch, tmp_path):
     load(events, wh)
     work = str(tmp_path / "work")
