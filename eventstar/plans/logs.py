@@ -20,7 +20,7 @@ from eventstar.operators.cleaning import drop_columns, exclude_substring, regex_
 from eventstar.operators.dimensions import Dimension, build_dimension, default_row, missing_members
 from eventstar.operators.lookups import Lookup, lookup_all
 from eventstar.operators.nested import flatten_structs, parse_json_columns, promote_nested_field
-from eventstar.session import without_sorts
+from eventstar.session import in_small_tasks, without_sorts
 from eventstar.sources.csv_export import read_export_csv
 from eventstar.sources.warehouse import Warehouse, append_by_name
 
@@ -268,7 +268,8 @@ def load_warehouse(
     if mode == "error":
         prepared = () if create_dimensions else [wh.dw(d.name) for d in LOG_DIMENSIONS]
         wh.check_absent([t for t in warehouse_tables(wh) if t not in prepared])
-    staged = wh.save(clean, wh.raw("raw_data"), mode)
+    with in_small_tasks(spark):
+        staged = wh.save(clean, wh.raw("raw_data"), mode)
     dims = {}
     if not create_dimensions:
         create_dimension_tables(wh)  # adds default rows that are missing

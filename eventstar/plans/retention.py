@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventstar.plans import logs
-from eventstar.session import scratch_path
+from eventstar.session import scratch_path, without_sorts
 from eventstar.sources.files import path_exists
 from eventstar.sources.warehouse import Warehouse
 
@@ -39,7 +39,8 @@ def purge_expired(wh: Warehouse, cutoff_ms: int, work: str | None = None) -> Dat
             used = [kept[logs.FACT_TABLE].select(F.col(x.output).alias(dim.key)).distinct() for name, x in logs.FACT_LOOKUPS if name == dim.name]
             members = spark.table(names[dim.name])
             referred = members.where(F.col(dim.key) != -1).join(reduce(DataFrame.union, used), dim.key, "left_semi")
-            kept[dim.name] = _copy(members.where(F.col(dim.key) == -1).unionByName(referred), f"{work}/{dim.name}")
+            with without_sorts(spark):
+                kept[dim.name] = _copy(members.where(F.col(dim.key) == -1).unionByName(referred), f"{work}/{dim.name}")
         totals = [(n, spark.table(names[n]).count() - (left := kept[n].count()), left) for n in names]
         _copy(spark.createDataFrame(totals, TOTALS).coalesce(1), f"{work}/totals")
 

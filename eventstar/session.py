@@ -57,6 +57,16 @@ def without_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return _settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+def in_small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries that run inside read files in splits of 16 MB at most.
+
+    For work that takes long for its bytes: with a few large splits, most cores would wait for the last ones.
+    """
+    name = "spark.sql.files.maxPartitionBytes"
+    in_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return _settings(spark, {name: min(spark.conf.get(name), "16m", key=in_bytes)})
+
+
 def without_sorts(spark: SparkSession) -> AbstractContextManager[None]:
     """Shuffled joins that run inside hash one side's rows instead of sorting both sides, which spills in large tables.
 

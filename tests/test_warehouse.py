@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventstar.plans import incremental, logs, queries
+from eventstar.plans import incremental, logs, queries, retention
 from eventstar.plans.incremental import BATCH, IncrementalStar
 from eventstar.plans.retention import purge_expired
+from eventstar.session import in_small_tasks
 from eventstar.sources.warehouse import NotPreparedError, Warehouse
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_dir
@@ -116,16 +117,32 @@ def test_loads_hash_rows_to_join_them(spark, wh, events, monkeypatch):
         return run
 
     monkeypatch.setattr(Warehouse, "save", noting(Warehouse.save))
+    monkeypatch.setattr(retention, "_copy", noting(retention._copy))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")  # as if the tables were large
     try:
         load(events, wh)
+        loaded = len(plans)
+        purge_expired(wh, CUTOFF)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert "ShuffledHashJoin" in plans[-1]
+    assert "ShuffledHashJoin" in plans[loaded - 1] and any("ShuffledHashJoin" in p for p in plans[loaded:])
     assert not any("SortMergeJoin" in p for p in plans)
 
 
+def test_long_work_on_files_is_dealt_out_in_small_splits(spark, tmp_path):
+    (tmp_path / "lines.txt").write_bytes((b"x" * 999 + b"\n") * 40_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        with in_small_tasks(spark):
+            assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() == 3
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_a_stopped_purge_is_finished_from_its_folder(spark, wh, events, monkeypatch, tmp_path):
     load(events, wh)
     work = str(tmp_path / "work")
